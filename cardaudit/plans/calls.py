@@ -102,7 +102,8 @@ def callback_rows(blocks: DataFrame, cfg: CallConfig = DEFAULT) -> DataFrame:
     )
 
 
-def _first_call_candidates(blocks: DataFrame, cfg: CallConfig) -> DataFrame:
+def first_call_candidates(blocks: DataFrame, cfg: CallConfig = DEFAULT) -> DataFrame:
+    """Blocks with the first-call status, with their call deadline (first handling + grace)."""
     return blocks.where(F.col("fraud_status") == F.lit(cfg.first_call_status)).withColumn(
         "call_deadline", add_minutes("first_handled_at", cfg.grace_minutes)
     )
@@ -112,7 +113,9 @@ def _call_points(calls: DataFrame, keys: list[str]) -> DataFrame:
     return calls.select(*keys, "started_at")
 
 
-def _first_call_times(candidates: DataFrame, calls: DataFrame, cfg: CallConfig) -> DataFrame:
+def first_call_times(
+    candidates: DataFrame, calls: DataFrame, cfg: CallConfig = DEFAULT
+) -> DataFrame:
     """Candidate rows (slim) with the first covering call, or null when none covers the row."""
     slim = candidates.select("op_id", "phone", "operator", "blocked_at", "call_deadline")
     nxt = next_point_at_or_after(
@@ -183,16 +186,16 @@ def missing_first_calls(blocks: DataFrame, calls: DataFrame, cfg: CallConfig = D
     between blocking and first handling plus the grace, both ends inclusive. Failed and
     cancelled attempts count. One covered row clears every row with the same ``op_id``.
     """
-    candidates = _first_call_candidates(blocks, cfg)
+    candidates = first_call_candidates(blocks, cfg)
     handled = candidates.where(F.col("first_handled_at").isNotNull())
-    covered = _first_call_times(handled, calls, cfg).where(F.col("first_call_at").isNotNull())
+    covered = first_call_times(handled, calls, cfg).where(F.col("first_call_at").isNotNull())
     return anti_join(candidates, covered.select("op_id"), ["op_id"])
 
 
 def first_call_latency(blocks: DataFrame, calls: DataFrame, cfg: CallConfig = DEFAULT) -> DataFrame:
     """Per ``L`` operation: earliest blocking, first covering call and the delay in seconds."""
-    candidates = _first_call_candidates(blocks, cfg)
-    timed = _first_call_times(candidates, calls, cfg)
+    candidates = first_call_candidates(blocks, cfg)
+    timed = first_call_times(candidates, calls, cfg)
     per_op = timed.groupBy("op_id").agg(
         F.min("blocked_at").alias("blocked_at"), F.min("first_call_at").alias("first_call_at")
     )
@@ -203,7 +206,7 @@ def first_call_latency(blocks: DataFrame, calls: DataFrame, cfg: CallConfig = DE
 
 def first_call_evidence(blocks: DataFrame, calls: DataFrame, cfg: CallConfig = DEFAULT) -> DataFrame:
     """Every (``L`` block row, covering call) pair behind :func:`missing_first_calls`."""
-    candidates = _first_call_candidates(blocks, cfg).select(
+    candidates = first_call_candidates(blocks, cfg).select(
         "op_id", "phone", "operator", "blocked_at", "call_deadline"
     )
     points = calls.select(
