@@ -90,3 +90,55 @@ TABLES: dict[str, T.StructType] = {
 SMS_EXPORT_HEADER = ("Дата создания", "Телефон", "Текст", "Статус")
 SMS_EXPORT_NAMES = ("created", "phone", "text", "delivery")
 SMS_EXPORT = _struct(*[(h, _S) for h in SMS_EXPORT_HEADER])
+
+
+# Workbook layouts of the three Excel exports: the header row (0-based), and for each of our
+# columns the header text the export shows at the picked position.
+BLOCK_WORKBOOK_HEADER_ROW = 0
+BLOCK_WORKBOOK_COLUMNS = (
+    ("op_id", "НОМЕР ОПЕРАЦИИ"),
+    ("main_phone", "ОСНОВНОЙ НОМЕР"),
+    ("extra_phones", "ДОПОЛНИТЕЛЬНЫЕ НОМЕРА"),
+    ("operator", "ФИО СОТРУДНИКА, совершившего первичную обработку"),
+    ("fraud_status", "ИСХОДНЫЙ ФРОД-СТАТУС"),
+    ("blocked_at", "ВРЕМЯ БЛОКИРОВКИ"),
+    ("first_handled_at", "ВРЕМЯ ПЕРВИЧНОЙ ОБРАБОТКИ"),
+    ("closed_at", "ВРЕМЯ ЗАВЕРШЕНИЯ ОБРАБОТКИ"),
+    ("comment", "Первичный комментарий"),
+    ("card_mask", "НОМЕР КАРТЫ"),
+    ("amount", "СУММА"),
+    ("merchant", "ТОРГОВАЯ ТОЧКА"),
+    ("channel", "КАНАЛ"),
+)
+
+# The call report has two title rows; its first column has a blank header.
+CALL_WORKBOOK_HEADER_ROW = 2
+CALL_WORKBOOK_COLUMNS = (
+    ("phone", 0, "Unnamed: 0"),
+    ("operator", 1, "Оператор"),
+    ("started_at", 2, "Начало звонка"),
+    ("dialing", 6, "Набор номера"),
+    ("talk_seconds", 10, "Время разговора"),
+    ("direction", 12, "Направление"),
+    ("failed", 16, "Неудачная попытка"),
+    ("cancelled", 22, "Отменен"),
+)
+CALL_WORKBOOK_WIDTH = 23
+
+# The CRM export has one title row; three date columns and two user columns share a header.
+CRM_WORKBOOK_HEADER_ROW = 1
+CRM_WORKBOOK_COLUMNS = (
+    ("event_type", "Тип события"),
+    ("has_note", "Наличие примечания"),
+    ("event_time", "Дата/время"),
+    ("interaction_time", "Дата/время.1"),
+    ("auth_time", "Дата/время.2"),
+    ("event_user", "Пользователь"),
+    ("interaction_user", "Пользователь.1"),
+    ("card_state", "Состояние карты после обработки"),
+    ("fraud_flag", "Признак мошенничества"),
+    ("result", "Типовой результат"),
+    ("masked_pan", "MaskPAN"),
+    ("phone", "Телефон"),
+    ("utrnno", "UTRNNO"),
+)
