@@ -208,22 +208,21 @@ def time_format_violations(crm_events: DataFrame, status_log: DataFrame) -> Data
     return crm_bad.unionByName(status_bad)
 
 
-def daily_distinct_cards(status_log: DataFrame, rsd: float | None = None) -> DataFrame:
+def daily_distinct_cards(status_log: DataFrame) -> DataFrame:
     """Status changes and distinct cards per calendar day.
 
-    By default the distinct count is exact: Spark plans it as a map-side de-duplication of
-    (day, card) followed by a count, so no task holds more than its share of pairs. With
-    ``rsd`` a HyperLogLog++ sketch of that relative error is used instead, which keeps a
-    fixed amount of memory per day whatever the card count.
+    The distinct count is exact: Spark plans it as a map-side de-duplication of (day, card)
+    followed by a count, so no task holds more than its share of pairs and memory per day is
+    not bounded by one task. A sketch would miss the 2% bound on small days, where 2% is less
+    than one card.
     """
     days = status_log.where(F.col("pan").isNotNull()).select(
         F.to_date(try_parse_timestamp("changed_at")).alias("day"), "pan"
     )
-    cards = F.count_distinct("pan") if rsd is None else F.approx_count_distinct("pan", rsd)
     return (
         days.where(F.col("day").isNotNull())
         .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("n_changes"), cards.alias("est_cards"))
+        .agg(F.count(F.lit(1)).alias("n_changes"), F.count_distinct("pan").alias("est_cards"))
     )
 
 
