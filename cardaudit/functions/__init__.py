@@ -10,9 +10,12 @@ from cardaudit.functions.keys import (
     trailing_id,
 )
 from cardaudit.functions.text import (
+    complete_year,
     extract_datetime_text,
     first_digit_run,
     has_datetime_text,
+    merge_alternatives,
+    parse_sms_time,
     promised_time,
 )
 from cardaudit.functions.times import (
@@ -33,6 +36,7 @@ __all__ = [
     "add_minutes",
     "bucket_start",
     "card_fragment",
+    "complete_year",
     "clock_distance",
     "default_next_midnight",
     "extract_datetime_text",
@@ -41,10 +45,12 @@ __all__ = [
     "integer_key",
     "is_bad_timestamp_text",
     "is_valid_id",
+    "merge_alternatives",
     "micros_between",
     "minute_bucket",
     "minutes_between",
     "null_safe_parts",
+    "parse_sms_time",
     "parse_timestamp",
     "phone_key",
     "promised_time",

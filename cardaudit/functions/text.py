@@ -49,3 +49,26 @@ def promised_time(c: Column | str, pos: int = 15, length: int = 5) -> tuple[Colu
     hour = F.when(ok, F.split(part, ":").getItem(0).cast("int"))
     minute = F.when(ok, F.split(part, ":").getItem(1).cast("int"))
     return hour, minute
+
+
+def complete_year(c: Column | str, year: int) -> Column:
+    """Insert ``.year`` after a leading ``dd.MM`` (a short operation time has no year)."""
+    return F.regexp_replace(_c(c), r"^([0-9]{2}\.[0-9]{2})", f"$1.{year:04d}")
+
+
+def merge_alternatives(*cols: Column | str) -> Column:
+    """The first non-null of several alternative extractions (at most one is present)."""
+    return F.coalesce(*[_c(c) for c in cols])
+
+
+def parse_sms_time(c: Column | str) -> Column:
+    """Read ``dd.MM.yyyy<ws>HH:mm:ss`` (any single white-space separator) as timestamp_ntz.
+
+    An impossible date or time gives null.
+    """
+    col = _c(c)
+    iso = F.concat(
+        F.substring(col, 7, 4), F.lit("-"), F.substring(col, 4, 2), F.lit("-"),
+        F.substring(col, 1, 2), F.lit(" "), F.substring(col, 12, 8),
+    )
+    return iso.try_cast("timestamp_ntz")

@@ -135,3 +135,110 @@ def interval_pairs(
         (F.col(point_at) >= F.col(lo)) & (F.col(point_at) <= F.col(hi))
     )
     return pairs.select(*left.columns, *rcols)
+
+
+def interval_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    at: str,
+    start: str,
+    end: str,
+    how: str = "inner",
+    bucket_minutes: int = 60,
+) -> DataFrame:
+    """Join left rows holding ``[start, end]`` with right rows whose ``at`` lies inside it.
+
+    ``inner`` returns the pairs (see :func:`interval_pairs`); ``left_semi`` and ``left_anti``
+    return the left rows with, or without, such a right row, using the as-of lookup so that no
+    pairs are formed. Keys compare null-safely; a null bound never matches.
+    """
+    if how == "inner":
+        return interval_pairs(left, right, keys, start, end, at, bucket_minutes)
+    if how not in ("left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type: {how}")
+    nxt = next_point_at_or_after(
+        left, right.select(*keys, at), keys, start, at, "__next", bucket_minutes
+    )
+    hit = F.coalesce(F.col("__next") <= F.col(end), F.lit(False))
+    return nxt.where(hit if how == "left_semi" else ~hit).drop("__next")
+
+
+def clock_windows(
+    df: DataFrame,
+    hour: str,
+    minute: str,
+    start: str,
+    end: str,
+    tolerance: int = 10,
+    lo: str = "window_lo",
+    hi: str = "window_hi",
+) -> DataFrame:
+    """Cut each row's ``[start, end]`` into the per-day windows near a clock time.
+
+    A time ``t`` is near ``hour:minute`` when ``|60*(hour(t) - hour) + minute(t) - minute|`` is
+    at most ``tolerance``, ignoring date and seconds and without wrapping at midnight. On each
+    calendar day that is one window of at most ``2 * tolerance + 1`` clock minutes; the window
+    is cut to ``[start, end]``, empty windows are dropped, and a row with a null bound or
+    clock time gives no window. The result has one row per (input row, day) with ``lo``/``hi``.
+    """
+    promised = F.col(hour) * 60 + F.col(minute)
+    lo_min = F.greatest(promised - tolerance, F.lit(0))
+    hi_min = F.least(promised + tolerance, F.lit(1439))
+    usable = (
+        F.col(hour).isNotNull()
+        & F.col(minute).isNotNull()
+        & F.col(start).isNotNull()
+        & F.col(end).isNotNull()
+        & (F.col(start) <= F.col(end))
+        & (lo_min <= hi_min)
+    )
+    days = df.where(usable).select(
+        "*",
+        lo_min.alias("__lo_min"),
+        hi_min.alias("__hi_min"),
+        F.explode(F.sequence(F.to_date(start), F.to_date(end))).alias("__day"),
+    )
+    midnight = F.col("__day").cast("timestamp_ntz")
+    window_lo = midnight + F.make_dt_interval(mins=F.col("__lo_min"))
+    window_hi = (
+        midnight
+        + F.make_dt_interval(mins=F.col("__hi_min") + 1)
+        - F.expr("INTERVAL '0.000001' SECOND")
+    )
+    return (
+        days.withColumn(lo, F.greatest(F.col(start), window_lo))
+        .withColumn(hi, F.least(F.col(end), window_hi))
+        .where(F.col(lo) <= F.col(hi))
+        .drop("__lo_min", "__hi_min", "__day")
+    )
+
+
+def clock_band_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    at: str,
+    hour: str,
+    minute: str,
+    start: str,
+    end: str,
+    tolerance: int = 10,
+    how: str = "inner",
+    bucket_minutes: int = 60,
+) -> DataFrame:
+    """Join left rows with right rows at ``at`` inside ``[start, end]`` and near a clock time.
+
+    ``inner`` returns each (left row, right row) pair once; ``left_semi``/``left_anti`` return
+    left rows with, or without, a match, repeats kept.
+    """
+    windows = clock_windows(left, hour, minute, start, end, tolerance, "__wlo", "__whi")
+    if how == "inner":
+        pairs = interval_pairs(windows, right, keys, "__wlo", "__whi", at, bucket_minutes)
+        return pairs.drop("__wlo", "__whi")
+    if how not in ("left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type: {how}")
+    tagged = left.withColumn("__row", F.monotonically_increasing_id())
+    windows = clock_windows(tagged, hour, minute, start, end, tolerance, "__wlo", "__whi")
+    hits = interval_join(windows, right, keys, at, "__wlo", "__whi", "left_semi", bucket_minutes)
+    return tagged.join(hits.select("__row").distinct(), "__row", how).drop("__row")

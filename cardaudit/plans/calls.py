@@ -21,7 +21,7 @@ from cardaudit.functions import (
     strip_prefix,
     whole_seconds_between,
 )
-from cardaudit.operators.intervals import interval_pairs, next_point_at_or_after
+from cardaudit.operators.intervals import clock_windows, interval_pairs, next_point_at_or_after
 from cardaudit.operators.joins import anti_join
 from cardaudit.operators.transforms import drop_trailer
 from cardaudit.sources import tables
@@ -134,45 +134,18 @@ def first_call_times(
 
 
 def _callback_windows(promises: DataFrame, cfg: CallConfig) -> DataFrame:
-    """Cut each promise into per-day windows in which a call would satisfy it.
+    """Per-day windows in which a call would satisfy each promise (see :func:`clock_windows`).
 
-    A call satisfies the promise when it falls between first handling and closing and its
-    clock minute of the day is within the tolerance of the promised minute (dates and seconds
-    ignored, no wrap at midnight). On each calendar day of the handling period that is one
-    window of at most ``2 * tolerance + 1`` clock minutes, cut to the handling period.
+    The call must fall between first handling and the (defaulted) closing time, within the
+    tolerance of the promised clock minute.
     """
-    tol = cfg.callback_tolerance_minutes
-    promised = F.col("promised_hour") * 60 + F.col("promised_minute")
-    lo_min = F.greatest(promised - tol, F.lit(0))
-    hi_min = F.least(promised + tol, F.lit(1439))
-    usable = (
-        F.col("promised_hour").isNotNull()
-        & F.col("promised_minute").isNotNull()
-        & F.col("first_handled_at").isNotNull()
-        & F.col("closed_at").isNotNull()
-        & (F.col("first_handled_at") <= F.col("closed_at"))
-        & (lo_min <= hi_min)
-    )
-    days = promises.where(usable).select(
-        "*",
-        lo_min.alias("__lo_min"),
-        hi_min.alias("__hi_min"),
-        F.explode(
-            F.sequence(F.to_date("first_handled_at"), F.to_date("closed_at"))
-        ).alias("__day"),
-    )
-    midnight = F.col("__day").cast("timestamp_ntz")
-    window_lo = midnight + F.make_dt_interval(mins=F.col("__lo_min"))
-    window_hi = (
-        midnight
-        + F.make_dt_interval(mins=F.col("__hi_min") + 1)
-        - F.expr("INTERVAL '0.000001' SECOND")
-    )
-    return (
-        days.withColumn("window_lo", F.greatest(F.col("first_handled_at"), window_lo))
-        .withColumn("window_hi", F.least(F.col("closed_at"), window_hi))
-        .where(F.col("window_lo") <= F.col("window_hi"))
-        .drop("__lo_min", "__hi_min", "__day")
+    return clock_windows(
+        promises,
+        "promised_hour",
+        "promised_minute",
+        "first_handled_at",
+        "closed_at",
+        cfg.callback_tolerance_minutes,
     )
 
 

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from cardaudit.config import SmsConfig
 from cardaudit.functions import (
     card_fragment,
+    complete_year,
     extract_datetime_text,
     first_digit_run,
     has_datetime_text,
     is_bad_timestamp_text,
+    merge_alternatives,
+    parse_sms_time,
     parse_timestamp,
     phone_key,
 )
@@ -82,18 +85,6 @@ def prepare_crm(crm_events: DataFrame) -> DataFrame:
     )
 
 
-def _iso_from_sms(full, short, year: int):
-    full_iso = F.concat(
-        F.substring(full, 7, 4), F.lit("-"), F.substring(full, 4, 2), F.lit("-"),
-        F.substring(full, 1, 2), F.lit(" "), F.substring(full, 12, 8),
-    )
-    short_iso = F.concat(
-        F.lit(f"{year:04d}-"), F.substring(short, 4, 2), F.lit("-"),
-        F.substring(short, 1, 2), F.lit(" "), F.substring(short, 7, 8),
-    )
-    return F.coalesce(full_iso, short_iso)
-
-
 def prepare_sms(sms_log: DataFrame, cfg: SmsConfig = DEFAULT) -> DataFrame:
     """Key the phone and read the card digits and operation time from the message text.
 
@@ -102,7 +93,7 @@ def prepare_sms(sms_log: DataFrame, cfg: SmsConfig = DEFAULT) -> DataFrame:
     short form taking the configured year); an impossible date or time there gives null.
     """
     full, short = extract_datetime_text("text")
-    sent_at = _iso_from_sms(full, short, cfg.default_year).try_cast("timestamp_ntz")
+    sent_at = parse_sms_time(merge_alternatives(full, complete_year(short, cfg.default_year)))
     return sms_log.select(
         "source_file",
         "row_no",

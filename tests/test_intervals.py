@@ -13,7 +13,12 @@ import random
 import pytest
 from pyspark.sql import types as T
 
-from cardaudit.operators.intervals import interval_pairs, next_point_at_or_after
+from cardaudit.operators.intervals import (
+    clock_band_join,
+    interval_join,
+    interval_pairs,
+    next_point_at_or_after,
+)
 
 BASE = dt.datetime(2023, 3, 1)
 KEYS = ["hot", "a", "b", None]
@@ -74,3 +79,22 @@ def test_repeated_left_rows_are_kept(spark):
     iv = spark.createDataFrame([(1, "a", BASE), (1, "a", BASE)], "id int, k string, lo timestamp_ntz")
     rows = next_point_at_or_after(iv, p, ["k"], "lo", "t", "nxt").collect()
     assert [r.nxt for r in rows] == [BASE, BASE]
+
+
+def test_interval_and_clock_band_joins(spark):
+    def t(h, m):
+        return dt.datetime(2023, 3, 1, h, m)
+
+    left = spark.createDataFrame(
+        [(1, "a", t(10, 0), t(23, 0), 14, 30), (2, "a", t(10, 0), t(23, 0), 14, 30),
+         (3, "b", t(10, 0), t(12, 0), 0, 3), (4, None, t(10, 0), None, 1, 1)],
+        "id int, k string, s timestamp_ntz, e timestamp_ntz, h int, m int",
+    )
+    right = spark.createDataFrame([("a", t(14, 40)), ("b", t(11, 0)), (None, t(10, 30))], "k string, at timestamp_ntz")
+    semi = sorted(r.id for r in interval_join(left, right, ["k"], "at", "s", "e", "left_semi").collect())
+    anti = sorted(r.id for r in interval_join(left, right, ["k"], "at", "s", "e", "left_anti").collect())
+    assert semi == [1, 2, 3] and anti == [4]
+    band = sorted(r.id for r in clock_band_join(left, right, ["k"], "at", "h", "m", "s", "e").collect())
+    assert band == [1, 2]
+    missing = sorted(r.id for r in clock_band_join(left, right, ["k"], "at", "h", "m", "s", "e", how="left_anti").collect())
+    assert missing == [3, 4]
