@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardaudit.functions.keys import is_valid_id
 from cardaudit.functions.times import micros_between
 from cardaudit.operators.sizing import broadcast_if_small
+from cardaudit.session import work_root
 
 
 def drop_columns(df: DataFrame, names: list[str]) -> DataFrame:
@@ -169,6 +170,59 @@ def latest_with_fill(
     )
 
 
+def positions_with_next(
+    df: DataFrame,
+    key: str,
+    order: list[Column],
+    col: str,
+    position: str = "position",
+    next_col: str = "next_value",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Number each key's rows 1, 2, … in ``order`` and give each row the next row's ``col``.
+
+    Works when one key holds a large share of all rows. Rows are range-partitioned on
+    (key, order), so a busy key spans several tasks in order; each task numbers its own run of
+    the key, and a small aggregate of one row per (task, key) supplies the offset of each run
+    and the first value of the following run. ``order`` must be a total order within a key.
+
+    The numbered runs are checkpointed to the shared checkpoint folder: range boundaries come
+    from sampling, and the aggregate and the rows must see the same boundaries.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, F.col(key), *order)
+        .sortWithinPartitions(F.col(key), *order)
+        .withColumn("__pid", F.spark_partition_id())
+        .withColumn("__seq", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    local_order = Window.partitionBy("__pid", key).orderBy("__seq")
+    local = ranged.withColumn("__pos", F.row_number().over(local_order)).withColumn(
+        "__lead", F.lead(col).over(local_order)
+    )
+    runs = local.groupBy("__pid", key).agg(
+        F.count(F.lit(1)).alias("__n"), F.min_by(col, "__seq").alias("__first")
+    )
+    by_run = Window.partitionBy(key).orderBy("__pid")
+    runs = runs.withColumn(
+        "__offset",
+        F.coalesce(
+            F.sum("__n").over(by_run.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ),
+    ).withColumn("__next_first", F.lead("__first").over(by_run))
+    joined = local.join(runs, on=["__pid", key], how="inner")
+    return joined.select(
+        *df.columns,
+        (F.col("__pos") + F.col("__offset")).cast("int").alias(position),
+        F.when(F.col("__pos") == F.col("__n"), F.col("__next_first"))
+        .otherwise(F.col("__lead"))
+        .alias(next_col),
+    )
+
+
 def filter_elapsed(df: DataFrame, start: str, end: str, limit_minutes: int) -> DataFrame:
     """Rows where ``end - start`` is strictly more than the limit, to the microsecond."""
     return df.where(micros_between(start, end) > F.lit(limit_minutes * 60_000_000))

@@ -22,7 +22,7 @@ from cardaudit.operators.joins import anti_join
 from cardaudit.operators.transforms import (
     latest_per_key,
     latest_with_fill,
-    newest_first,
+    positions_with_next,
     quarantine_keys,
     rule_violations,
 )
@@ -86,18 +86,22 @@ def current_card_status(status_log: DataFrame, cfg: StatusConfig = DEFAULT) -> D
 
 
 def status_history_with_ids(status_log: DataFrame, cfg: StatusConfig = DEFAULT) -> DataFrame:
-    """Each card's history newest first, with the one-step inherited id and its position."""
+    """Each card's history newest first, with the one-step inherited id and its position.
+
+    Numbering does not gather a card's history in one task (see :func:`positions_with_next`).
+    """
     history = status_history(status_log, cfg)
-    w = newest_first(["pan"], "changed_at", TIE_BREAK)
-    return history.select(
+    order = [F.col("changed_at").desc_nulls_last(), *[F.col(c).asc() for c in TIE_BREAK]]
+    ranked = positions_with_next(history, "pan", order, "utrnno", "position", "__next")
+    return ranked.select(
         "source_file",
         "row_no",
         "pan",
         "changed_at",
         "new_status",
         "comment",
-        F.coalesce(F.col("utrnno"), F.lead("utrnno").over(w)).alias("utrnno"),
-        F.row_number().over(w).alias("position"),
+        F.coalesce(F.col("utrnno"), F.col("__next")).alias("utrnno"),
+        "position",
     )
 
 

@@ -98,3 +98,24 @@ def test_interval_and_clock_band_joins(spark):
     assert band == [1, 2]
     missing = sorted(r.id for r in clock_band_join(left, right, ["k"], "at", "h", "m", "s", "e", how="left_anti").collect())
     assert missing == [3, 4]
+
+
+def test_positions_with_next_on_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from cardaudit.operators.transforms import positions_with_next
+
+    rows = [("hot", i, f"v{i}" if i % 3 else None) for i in range(500)]
+    rows += [("cold", i, f"c{i}") for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, n int, v string")
+    got = positions_with_next(df, "k", [F.col("n").desc()], "v", "pos", "nxt", partitions=7).collect()
+    assert len(got) == len(rows)
+    by_key: dict = {}
+    for k, n, v in rows:
+        by_key.setdefault(k, []).append((n, v))
+    want = {}
+    for k, items in by_key.items():
+        items.sort(key=lambda x: -x[0])
+        for i, (n, v) in enumerate(items):
+            want[(k, n)] = (i + 1, items[i + 1][1] if i + 1 < len(items) else None)
+    assert {(r.k, r.n): (r.pos, r.nxt) for r in got} == want
