@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cardaudit.functions.keys import null_safe_parts
 from cardaudit.functions.times import minute_bucket
+from cardaudit.operators.joins import anti_join, semi_join
 
 _B = "__bucket"
 _T = "__t"
@@ -238,7 +239,8 @@ def clock_band_join(
         return pairs.drop("__wlo", "__whi")
     if how not in ("left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
-    tagged = left.withColumn("__row", F.monotonically_increasing_id())
-    windows = clock_windows(tagged, hour, minute, start, end, tolerance, "__wlo", "__whi")
     hits = interval_join(windows, right, keys, at, "__wlo", "__whi", "left_semi", bucket_minutes)
-    return tagged.join(hits.select("__row").distinct(), "__row", how).drop("__row")
+    # Equal left rows have equal windows, so matching on the whole row keeps repeats right.
+    rows = hits.select(*left.columns)
+    join = semi_join if how == "left_semi" else anti_join
+    return join(left, rows, list(left.columns))
