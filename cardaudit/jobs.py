@@ -75,6 +75,10 @@ def operator_callback_compliance(spark: SparkSession, root: str) -> DataFrame:
     return C.operator_callback_compliance(*C.load(spark, root))
 
 
+def operator_first_call_compliance(spark: SparkSession, root: str) -> DataFrame:
+    return C.operator_first_call_compliance(*C.load(spark, root))
+
+
 def operator_call_counts(spark: SparkSession, root: str) -> DataFrame:
     return C.operator_call_counts(prepare_calls(spark, root))
 

@@ -353,6 +353,27 @@ def operator_callback_compliance(
     )
 
 
+def operator_first_call_compliance(
+    blocks: DataFrame, calls: DataFrame, cfg: CallConfig = DEFAULT
+) -> DataFrame:
+    """Per first-handling operator: blocks that required a first call, and those missing one.
+
+    ``n_missed`` counts the operator's rows in :func:`missing_first_calls`; summed over
+    operators it equals that report's row count.
+    """
+    due = first_call_candidates(blocks, cfg).select("operator", F.lit("due").alias("kind"))
+    missed = missing_first_calls(blocks, calls, cfg).select("operator", F.lit("missed").alias("kind"))
+    return (
+        due.unionByName(missed)
+        .groupBy("operator")
+        .agg(
+            F.count_if(F.col("kind") == "due").alias("n_due"),
+            F.count_if(F.col("kind") == "missed").alias("n_missed"),
+        )
+        .withColumn("missed_share", F.col("n_missed") / F.col("n_due"))
+    )
+
+
 def block_time_anomalies(block_ops: DataFrame) -> DataFrame:
     """Raw block rows with missing or impossible handling times, one row per anomaly shown."""
     fh, closed, blocked = F.col("first_handled_at"), F.col("closed_at"), F.col("blocked_at")
