@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardaudit.functions.keys import null_safe_parts
-from cardaudit.functions.times import minute_bucket
+from cardaudit.functions.times import bucket_start, minute_bucket
 from cardaudit.operators.joins import anti_join, semi_join
 
 _B = "__bucket"
@@ -104,6 +104,66 @@ def next_point_at_or_after(
     )
 
 
+def earliest_point_within(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    lo: str,
+    hi: str,
+    point_at: str,
+    by: list[str],
+    out: str = "first_at",
+    bucket_minutes: int = 60,
+) -> DataFrame:
+    """Per group ``by`` of left rows: the earliest point lying in any of the rows' ``[lo, hi]``.
+
+    Keys compare null-safely; both ends are inclusive; a row with a null bound holds no point.
+    Returns one row per group that has at least one row with both bounds, with ``out`` null
+    when no point falls inside.
+
+    Each interval is cut into the calendar buckets it spans. Inside a bucket the question is
+    "first point at or after max(lo, bucket start)", answered by a running minimum over the
+    points and pieces of that (key, bucket), newest first; the answer counts when it is
+    ``<= hi``. No pair of rows is formed, and a key's rows are spread over its buckets.
+    """
+    knames, kexprs = _encoded(left, keys)
+    ts_type = right.schema[point_at].dataType
+    pieces = (
+        left.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
+        .select(
+            *by,
+            *kexprs,
+            F.col(hi).alias("__hi"),
+            F.col(lo).alias("__lo"),
+            F.explode(
+                F.sequence(minute_bucket(lo, bucket_minutes), minute_bucket(hi, bucket_minutes))
+            ).alias(_B),
+        )
+        .withColumn(_T, F.greatest(F.col("__lo"), bucket_start(_B, bucket_minutes)))
+        .drop("__lo")
+        .withColumn(_KIND, F.lit(0))
+    )
+    points = right.where(F.col(point_at).isNotNull()).select(
+        *kexprs,
+        minute_bucket(point_at, bucket_minutes).alias(_B),
+        F.col(point_at).cast(ts_type).alias(_T),
+        F.lit(1).alias(_KIND),
+    )
+    newest_first = (
+        Window.partitionBy(*knames, _B)
+        .orderBy(F.col(_T).desc(), F.col(_KIND).desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    nxt = F.min(F.when(F.col(_KIND) == 1, F.col(_T))).over(newest_first)
+    found = (
+        pieces.unionByName(points, allowMissingColumns=True)
+        .withColumn(_IN, nxt)
+        .where(F.col(_KIND) == 0)
+        .withColumn(out, F.when(F.col(_IN) <= F.col("__hi"), F.col(_IN)))
+    )
+    return found.groupBy(*by).agg(F.min(out).alias(out))
+
+
 def interval_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -158,11 +218,14 @@ def interval_join(
         return interval_pairs(left, right, keys, start, end, at, bucket_minutes)
     if how not in ("left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
-    nxt = next_point_at_or_after(
-        left, right.select(*keys, at), keys, start, at, "__next", bucket_minutes
+    # Equal left rows hold the same interval, so grouping on the whole row keeps repeats right.
+    cols = list(left.columns)
+    found = earliest_point_within(
+        left, right.select(*keys, at), keys, start, end, at, cols, "__first", bucket_minutes
     )
-    hit = F.coalesce(F.col("__next") <= F.col(end), F.lit(False))
-    return nxt.where(hit if how == "left_semi" else ~hit).drop("__next")
+    hits = found.where(F.col("__first").isNotNull()).select(*cols)
+    join = semi_join if how == "left_semi" else anti_join
+    return join(left, hits, cols)
 
 
 def clock_windows(

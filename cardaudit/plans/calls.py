@@ -21,7 +21,7 @@ from cardaudit.functions import (
     strip_prefix,
     whole_seconds_between,
 )
-from cardaudit.operators.intervals import clock_windows, interval_pairs, next_point_at_or_after
+from cardaudit.operators.intervals import clock_windows, earliest_point_within, interval_pairs
 from cardaudit.operators.joins import anti_join
 from cardaudit.operators.transforms import drop_trailer
 from cardaudit.sources import tables
@@ -113,24 +113,24 @@ def _call_points(calls: DataFrame, keys: list[str]) -> DataFrame:
     return calls.select(*keys, "started_at")
 
 
-def first_call_times(
+def first_calls_per_operation(
     candidates: DataFrame, calls: DataFrame, cfg: CallConfig = DEFAULT
 ) -> DataFrame:
-    """Candidate rows (slim) with the first covering call, or null when none covers the row."""
-    slim = candidates.select("op_id", "phone", "operator", "blocked_at", "call_deadline")
-    nxt = next_point_at_or_after(
-        slim,
+    """Per ``op_id`` of the candidates: the first call covering any of its rows, or null.
+
+    Only operations with a handled row appear (a never-handled row covers nothing).
+    """
+    return earliest_point_within(
+        candidates.select("op_id", "phone", "operator", "blocked_at", "call_deadline"),
         _call_points(calls, ["phone", "operator"]),
         keys=["phone", "operator"],
-        at="blocked_at",
+        lo="blocked_at",
+        hi="call_deadline",
         point_at="started_at",
-        out="next_call_at",
+        by=["op_id"],
+        out="first_call_at",
         bucket_minutes=cfg.bucket_minutes,
     )
-    return nxt.withColumn(
-        "first_call_at",
-        F.when(F.col("next_call_at") <= F.col("call_deadline"), F.col("next_call_at")),
-    )
 
 
 def _callback_windows(promises: DataFrame, cfg: CallConfig) -> DataFrame:
@@ -160,19 +160,16 @@ def missing_first_calls(blocks: DataFrame, calls: DataFrame, cfg: CallConfig = D
     cancelled attempts count. One covered row clears every row with the same ``op_id``.
     """
     candidates = first_call_candidates(blocks, cfg)
-    handled = candidates.where(F.col("first_handled_at").isNotNull())
-    covered = first_call_times(handled, calls, cfg).where(F.col("first_call_at").isNotNull())
-    return anti_join(candidates, covered.select("op_id"), ["op_id"])
+    covered = first_calls_per_operation(candidates, calls, cfg)
+    return anti_join(candidates, covered.where(F.col("first_call_at").isNotNull()), ["op_id"])
 
 
 def first_call_latency(blocks: DataFrame, calls: DataFrame, cfg: CallConfig = DEFAULT) -> DataFrame:
     """Per ``L`` operation: earliest blocking, first covering call and the delay in seconds."""
     candidates = first_call_candidates(blocks, cfg)
-    timed = first_call_times(candidates, calls, cfg)
-    per_op = timed.groupBy("op_id").agg(
-        F.min("blocked_at").alias("blocked_at"), F.min("first_call_at").alias("first_call_at")
-    )
-    return per_op.withColumn(
+    first = first_calls_per_operation(candidates, calls, cfg)
+    per_op = candidates.groupBy("op_id").agg(F.min("blocked_at").alias("blocked_at"))
+    return per_op.join(first, on="op_id", how="left").withColumn(
         "latency_seconds", whole_seconds_between("blocked_at", "first_call_at")
     )
 
@@ -205,17 +202,18 @@ def missing_callbacks(blocks: DataFrame, calls: DataFrame, cfg: CallConfig = DEF
     """
     promises = callback_rows(blocks, cfg)
     windows = _callback_windows(promises, cfg).select("op_id", "phone", "window_lo", "window_hi")
-    nxt = next_point_at_or_after(
+    first = earliest_point_within(
         windows,
         _call_points(calls, ["phone"]),
         keys=["phone"],
-        at="window_lo",
+        lo="window_lo",
+        hi="window_hi",
         point_at="started_at",
-        out="next_call_at",
+        by=["op_id"],
+        out="first_call_at",
         bucket_minutes=cfg.bucket_minutes,
     )
-    covered = nxt.where(F.col("next_call_at") <= F.col("window_hi")).select("op_id")
-    return anti_join(promises, covered, ["op_id"])
+    return anti_join(promises, first.where(F.col("first_call_at").isNotNull()), ["op_id"])
 
 
 def callback_call_evidence(

@@ -42,8 +42,8 @@ def _candidate_keys(blocks: DataFrame, cfg: CallConfig) -> DataFrame:
 
 
 def _covered_ops(candidates: DataFrame, calls: DataFrame, cfg: CallConfig) -> DataFrame:
-    timed = C.first_call_times(candidates, calls, cfg)
-    return timed.where(F.col("first_call_at").isNotNull()).select("op_id").distinct()
+    first = C.first_calls_per_operation(candidates, calls, cfg)
+    return first.where(F.col("first_call_at").isNotNull()).select("op_id")
 
 
 def process_batch(

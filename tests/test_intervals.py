@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from cardaudit.operators.intervals import (
     clock_band_join,
+    earliest_point_within,
     interval_join,
     interval_pairs,
     next_point_at_or_after,
@@ -119,3 +120,18 @@ def test_positions_with_next_on_a_hot_key(spark):
         for i, (n, v) in enumerate(items):
             want[(k, n)] = (i + 1, items[i + 1][1] if i + 1 < len(items) else None)
     assert {(r.k, r.n): (r.pos, r.nxt) for r in got} == want
+
+
+@pytest.mark.parametrize("seed,width", [(6, 7), (7, 60)])
+def test_earliest_point_within_matches_brute_force(spark, seed, width):
+    points, intervals = _data(seed)
+    p, iv = _frames(spark, points, intervals)
+    grouped = iv.withColumn("g", (iv.id % 10).cast("int"))
+    got = {r.g: r.first_at for r in earliest_point_within(grouped, p, ["k"], "lo", "hi", "t", ["g"], bucket_minutes=width).collect()}
+    inside: dict = {}
+    for i, k, lo, hi in intervals:
+        if lo is None or hi is None:
+            continue
+        times = inside.setdefault(i % 10, [])
+        times += [t for pk, t in points if pk == k and t is not None and lo <= t <= hi]
+    assert got == {g: (min(ts) if ts else None) for g, ts in inside.items()}
