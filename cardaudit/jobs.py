@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardaudit.operators.summary import report_summary
+from cardaudit.plans import arrivals as AR
 from cardaudit.plans import calls as C
 from cardaudit.plans import profiles as P
 from cardaudit.plans import sms as S
@@ -233,6 +234,14 @@ def status_control(spark: SparkSession, root: str, output_root: str | None = Non
 # ------------------------------------------------------------------ profiles
 
 
+def late_call_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return AR.late_call_arrivals(tables.call_log(spark, root))
+
+
+def late_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    return AR.late_status_changes(tables.card_status_log(spark, root))
+
+
 def phone_activity(spark: SparkSession, root: str) -> DataFrame:
     return P.phone_activity(
         tables.block_ops(spark, root),

@@ -168,3 +168,18 @@ def test_history_positions_and_fill(spark):
         (2, 6, "10000000003"),
         (3, 5, "10000000003"),
     ]
+
+
+def test_late_rows_use_the_files_main_week(spark):
+    from cardaudit.plans.arrivals import late_rows
+
+    def c(file, row, day):
+        return (file, row, dt.datetime(2023, 3, day, 12, 0))
+
+    rows = [c("w10", 1, 6), c("w10", 2, 7), c("w10", 3, 8), c("w10", 4, 1), c("w10", 5, 19),
+            c("w11", 1, 13), c("w11", 2, 14), c("w11", 3, 7)]
+    df = spark.createDataFrame(rows, "source_file string, row_no int, at timestamp_ntz")
+    got = sorted((r.source_file, r.row_no, r.weeks_late) for r in late_rows(df, "source_file", "at").collect())
+    # 2023-03-06 is a Monday: w10's main week starts then, so 1 March is one week early, and
+    # w11's main week starts 13 March, so 7 March is one week early. 19 March is not late.
+    assert got == [("w10", 4, 1), ("w11", 3, 1)]
