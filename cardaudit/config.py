@@ -97,6 +97,3 @@ class StatusConfig:
     max_id_digits: int = 18
     rules: tuple[StatusRule, ...] = field(default_factory=_default_rules)
 
-
-# Text of the totals line at the end of every call report file ("total").
-CALL_TOTALS_TEXT = "Итого"

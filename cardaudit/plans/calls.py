@@ -23,7 +23,14 @@ from cardaudit.functions import (
 )
 from cardaudit.operators.intervals import clock_windows, earliest_point_within, interval_pairs
 from cardaudit.operators.joins import anti_join
-from cardaudit.operators.transforms import drop_trailer
+from cardaudit.operators.transforms import (
+    drop_trailer,
+    filter_conditions,
+    filter_elapsed,
+    filter_prefix,
+    filter_value,
+    union_exports,
+)
 from cardaudit.sources import tables
 
 DEFAULT = CallConfig()
@@ -77,9 +84,8 @@ def prepare_calls(call_log: DataFrame, cfg: CallConfig = DEFAULT) -> DataFrame:
     The totals line goes first, per file, so that a later filter cannot expose another last
     line. The routed-number test reads the raw number; null phones stay.
     """
-    body = drop_trailer(call_log)
-    routed = F.coalesce(F.col("phone").startswith(cfg.routed_prefix), F.lit(False))
-    return body.where(~routed).select(
+    body = filter_prefix(drop_trailer(call_log), "phone", cfg.routed_prefix, exclude=True)
+    return body.select(
         "source_file",
         "row_no",
         phone_key("phone", cfg.phone_key_len).alias("phone"),
@@ -96,15 +102,14 @@ def prepare_calls(call_log: DataFrame, cfg: CallConfig = DEFAULT) -> DataFrame:
 def callback_rows(blocks: DataFrame, cfg: CallConfig = DEFAULT) -> DataFrame:
     """Prepared blocks whose comment promises a callback, with the promised hour and minute."""
     hour, minute = promised_time("comment", cfg.callback_time_pos, cfg.callback_time_len)
-    promised = F.coalesce(F.col("comment").startswith(cfg.callback_prefix), F.lit(False))
-    return blocks.where(promised).select(
+    return filter_prefix(blocks, "comment", cfg.callback_prefix).select(
         *BLOCK_COLUMNS, hour.alias("promised_hour"), minute.alias("promised_minute")
     )
 
 
 def first_call_candidates(blocks: DataFrame, cfg: CallConfig = DEFAULT) -> DataFrame:
     """Blocks with the first-call status, with their call deadline (first handling + grace)."""
-    return blocks.where(F.col("fraud_status") == F.lit(cfg.first_call_status)).withColumn(
+    return filter_value(blocks, "fraud_status", cfg.first_call_status).withColumn(
         "call_deadline", add_minutes("first_handled_at", cfg.grace_minutes)
     )
 
@@ -274,13 +279,12 @@ def sla_breaches(blocks: DataFrame, cfg: CallConfig = DEFAULT) -> DataFrame:
     Exactly the limit passes; one microsecond more breaches. Never-handled blocks are not
     breaches (they are the first-call report's concern).
     """
-    limit = F.lit(cfg.sla_minutes * 60_000_000)
-    return blocks.where(micros_between("blocked_at", "first_handled_at") > limit)
+    return filter_elapsed(blocks, "blocked_at", "first_handled_at", cfg.sla_minutes)
 
 
 def cancelled_calls(calls: DataFrame) -> DataFrame:
     """Failed attempts that the operator cancelled: both flags equal 1."""
-    return calls.where((F.col("failed") == 1) & (F.col("cancelled") == 1))
+    return filter_conditions(calls, {"failed": 1, "cancelled": 1})
 
 
 # ---------------------------------------------------------------- summaries
@@ -319,12 +323,12 @@ def daily_exception_counts(blocks: DataFrame, calls: DataFrame, cfg: CallConfig
     def tagged(df: DataFrame, tag: str) -> DataFrame:
         return df.select(F.to_date("blocked_at").alias("day"), F.lit(tag).alias("kind"))
 
-    rows = (
-        tagged(blocks, "block")
-        .unionByName(tagged(missing_first_calls(blocks, calls, cfg), "first"))
-        .unionByName(tagged(missing_callbacks(blocks, calls, cfg), "callback"))
-        .unionByName(tagged(sla_breaches(blocks, cfg), "sla"))
-    )
+    rows = union_exports([
+        tagged(blocks, "block"),
+        tagged(missing_first_calls(blocks, calls, cfg), "first"),
+        tagged(missing_callbacks(blocks, calls, cfg), "callback"),
+        tagged(sla_breaches(blocks, cfg), "sla"),
+    ])
     counts = rows.groupBy("day").agg(
         F.count_if(F.col("kind") == "block").alias("n_blocks"),
         F.count_if(F.col("kind") == "first").alias("n_missing_first_calls"),

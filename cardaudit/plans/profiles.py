@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardaudit.functions import phone_key
-from cardaudit.operators.transforms import drop_trailer
+from cardaudit.operators.transforms import drop_trailer, union_exports
 
 
 def phone_activity(
@@ -26,13 +26,12 @@ def phone_activity(
     def keyed(df: DataFrame, col: str, source: str) -> DataFrame:
         return df.select(phone_key(col, key_len).alias("phone_key"), F.lit(source).alias("src"))
 
-    rows = (
-        keyed(block_ops, "main_phone", "blocks")
-        .unionByName(keyed(drop_trailer(call_log), "phone", "calls"))
-        .unionByName(keyed(sms_log, "phone", "sms"))
-        .unionByName(keyed(crm_events, "phone", "crm"))
-        .where(F.col("phone_key").isNotNull())
-    )
+    rows = union_exports([
+        keyed(block_ops, "main_phone", "blocks"),
+        keyed(drop_trailer(call_log), "phone", "calls"),
+        keyed(sms_log, "phone", "sms"),
+        keyed(crm_events, "phone", "crm"),
+    ]).where(F.col("phone_key").isNotNull())
     return rows.groupBy("phone_key").agg(
         F.count_if(F.col("src") == "blocks").alias("n_blocks"),
         F.count_if(F.col("src") == "calls").alias("n_calls"),

@@ -23,24 +23,13 @@ from cardaudit.functions import (
     parse_timestamp,
     phone_key,
 )
-from cardaudit.operators.joins import anti_join
+from cardaudit.operators.joins import anti_join, combine_exceptions, unmatched_both_ways
 from cardaudit.operators.summary import compare_counts
+from cardaudit.operators.transforms import drop_columns, filter_conditions, tag_rows
 from cardaudit.sources import tables
 
 DEFAULT = SmsConfig()
 
-CRM_COLUMNS = [
-    "auth_at",
-    "event_user",
-    "interaction_user",
-    "card_state",
-    "fraud_flag",
-    "result",
-    "masked_pan",
-    "phone",
-    "utrnno",
-]
-
 DISCREPANCY_COLUMNS = [
     ("phone", "string"),
     ("card_fragment", "string"),
@@ -72,7 +61,8 @@ def prepare_crm(crm_events: DataFrame) -> DataFrame:
         .otherwise(F.lit(True))
         .cast("boolean")
     )
-    return checked.select(
+    kept = drop_columns(checked, ["event_type", "has_note", "event_time", "interaction_time"])
+    return kept.select(
         parse_timestamp("auth_time", "auth_time").alias("auth_at"),
         "event_user",
         "interaction_user",
@@ -109,11 +99,10 @@ def sms_due(crm: DataFrame, cfg: SmsConfig = DEFAULT) -> DataFrame:
 
     All comparisons are exact. A null result is not exempt.
     """
-    exempt = F.coalesce(F.col("result").isin(list(cfg.exempt_results)), F.lit(False))
-    due = crm.where(
-        (F.col("card_state") == F.lit(cfg.blocked_state))
-        & (F.col("fraud_flag") == F.lit(cfg.no_fraud_flag))
-        & ~exempt
+    due = filter_conditions(
+        crm,
+        {"card_state": cfg.blocked_state, "fraud_flag": cfg.no_fraud_flag},
+        not_in=("result", list(cfg.exempt_results)),
     )
     return due.select(
         "auth_at",
@@ -130,12 +119,11 @@ def sms_due(crm: DataFrame, cfg: SmsConfig = DEFAULT) -> DataFrame:
 
 
 def _discrepancy_shape(df: DataFrame, reason: str) -> DataFrame:
+    df = tag_rows(df, reason, "reason")
     have = set(df.columns)
     cols = []
     for name, dtype in DISCREPANCY_COLUMNS:
-        if name == "reason":
-            cols.append(F.lit(reason).alias("reason"))
-        elif name in have:
+        if name in have:
             cols.append(F.col(name).cast(dtype).alias(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
@@ -154,7 +142,11 @@ def sms_not_in_crm(sms: DataFrame, due: DataFrame, cfg: SmsConfig = DEFAULT) ->
 
 def sms_discrepancies(sms: DataFrame, due: DataFrame, cfg: SmsConfig = DEFAULT) -> DataFrame:
     """Both kinds of SMS exception in one table; nothing is paired or merged."""
-    return sms_not_sent(sms, due, cfg).unionByName(sms_not_in_crm(sms, due, cfg))
+    not_sent, not_in_crm = unmatched_both_ways(due, sms, ["phone"])
+    return combine_exceptions(
+        _discrepancy_shape(not_sent, cfg.reason_not_sent),
+        _discrepancy_shape(not_in_crm, cfg.reason_not_in_crm),
+    )
 
 
 def sms_count_check(sms_log: DataFrame, due: DataFrame) -> DataFrame:

@@ -18,8 +18,10 @@ from cardaudit.functions import (
     trailing_id,
     try_parse_timestamp,
 )
-from cardaudit.operators.joins import anti_join
+from cardaudit.operators.joins import anti_join, match_on_key
 from cardaudit.operators.transforms import (
+    assign_where,
+    filter_value,
     latest_per_key,
     latest_with_fill,
     positions_with_next,
@@ -60,11 +62,8 @@ def status_history(status_log: DataFrame, cfg: StatusConfig = DEFAULT) -> DataFr
 
     ``utrnno`` (text) is the comment's trailing id on warm-card rows, else null.
     """
-    kept = status_log.where(
-        ~F.col("new_status").eqNullSafe(F.lit(cfg.auto_locked_status)) & F.col("pan").isNotNull()
-    )
-    warm = F.col("new_status") == F.lit(cfg.warm_status)
-    return kept.select(
+    kept = filter_value(status_log, "new_status", cfg.auto_locked_status, exclude=True)
+    typed = kept.where(F.col("pan").isNotNull()).select(
         "source_file",
         "row_no",
         "service",
@@ -73,8 +72,9 @@ def status_history(status_log: DataFrame, cfg: StatusConfig = DEFAULT) -> DataFr
         "old_status",
         "new_status",
         "comment",
-        F.when(warm, trailing_id("comment", cfg.trailing_id_len)).alias("utrnno"),
     )
+    warm = F.col("new_status") == F.lit(cfg.warm_status)
+    return assign_where(typed, warm, "utrnno", trailing_id("comment", cfg.trailing_id_len))
 
 
 def current_card_status(status_log: DataFrame, cfg: StatusConfig = DEFAULT) -> DataFrame:
@@ -144,7 +144,7 @@ def status_crm_pairs(current: DataFrame, crm: DataFrame, cfg: StatusConfig = DEF
     valid, _ = split_current(current, cfg)
     left = _valid_ids(valid, cfg).select(*STATUS_COLUMNS, F.col("utrnno_id").alias("utrnno"))
     right = crm.where(F.col("utrnno").isNotNull()).select("utrnno", *CRM_SIDE)
-    return left.join(right, on="utrnno", how="inner").select(
+    return match_on_key(left, right, "utrnno").select(
         *STATUS_COLUMNS, "utrnno", *CRM_SIDE
     )
 
