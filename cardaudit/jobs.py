@@ -16,7 +16,7 @@ from cardaudit.plans import calls as C
 from cardaudit.plans import profiles as P
 from cardaudit.plans import sms as S
 from cardaudit.plans import statuses as ST
-from cardaudit.session import work_dir
+from cardaudit.session import work_dir, work_root
 from cardaudit.sources import tables
 from cardaudit.sources.delimited import write_delimited
 from cardaudit.sources.reports import write_reports
@@ -154,19 +154,21 @@ def sms_repeats(spark: SparkSession, root: str) -> DataFrame:
 def sms_control(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Run the SMS control: save the discrepancy file and count verdict, return verdicts.
 
-    ``sms_discrepancies`` is written as comma-separated windows-1251 text with a header, and
-    ``sms_count_check`` is saved beside it. Both replace the output of an earlier run.
+    The two exception reports are saved first; ``sms_discrepancies`` is then written from the
+    saved reports as comma-separated windows-1251 text with a header, so neither anti-join
+    runs twice. ``sms_count_check`` is saved beside it. Reruns replace earlier output.
     """
     out = (output_root or work_dir(spark, "sms_control")).rstrip("/")
     sms_log = tables.sms_log(spark, root)
     sms, due = S.load(spark, root)
     reports = S.sms_control_reports(sms_log, sms, due)
-    write_delimited(reports["sms_discrepancies"], f"{out}/sms_discrepancies")
     saved = write_reports(
         spark,
         {k: reports[k] for k in ("sms_not_sent", "sms_not_in_crm", "sms_count_check")},
         out,
     )
+    discrepancies = saved["sms_not_sent"].unionByName(saved["sms_not_in_crm"])
+    write_delimited(discrepancies, f"{out}/sms_discrepancies")
     return report_summary({k: saved[k] for k in ("sms_not_sent", "sms_not_in_crm")})
 
 
@@ -227,6 +229,10 @@ def status_control(spark: SparkSession, root: str, output_root: str | None = Non
     """Run the status control: save its four reports (bad ids included), return verdicts."""
     out = output_root or work_dir(spark, "status_control")
     current, crm = ST.load(spark, root)
+    # All four reports start from the current statuses: reduce the history once, into the
+    # shared checkpoint folder.
+    work_root(spark)
+    current = current.checkpoint(eager=True)
     saved = write_reports(spark, ST.status_control_reports(current, crm), out)
     return report_summary(saved)
 
