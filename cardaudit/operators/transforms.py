@@ -53,11 +53,14 @@ def filter_value(df: DataFrame, col: str, value, exclude: bool = False) -> DataF
 
 
 def filter_prefix(df: DataFrame, col: str, prefix: str, exclude: bool = False) -> DataFrame:
-    """Keep rows whose text starts with ``prefix`` (case-sensitive); exclusion keeps nulls."""
+    """Keep rows whose text starts with ``prefix`` (case-sensitive); exclusion keeps nulls.
+
+    Both forms are plain predicates (starts-with, is-null) that the Parquet scan can use.
+    """
     starts = F.col(col).startswith(prefix)
     if exclude:
-        return df.where(~F.coalesce(starts, F.lit(False)))
-    return df.where(F.coalesce(starts, F.lit(False)))
+        return df.where(F.col(col).isNull() | ~starts)
+    return df.where(starts)
 
 
 def filter_conditions(
@@ -67,7 +70,7 @@ def filter_conditions(
     cond = reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in equals.items()])
     if not_in is not None:
         col, values = not_in
-        cond = cond & ~F.coalesce(F.col(col).isin(list(values)), F.lit(False))
+        cond = cond & (F.col(col).isNull() | ~F.col(col).isin(list(values)))
     return df.where(cond)
 
 
