@@ -4,7 +4,7 @@
     python -m cardaudit missing_first_calls /data/exports --output /shared/audit/mfc
     python -m cardaudit --list
 
-A report job's rows are saved with ``--output`` (Parquet, replacing earlier output) or shown
+A report job's rows are saved with ``--output`` (Parquet, a new folder) or shown
 when no output is given. The whole controls save their reports below ``--output-root`` and
 show their verdicts.
 """
@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cardaudit", description="Run a card-audit job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("exports", nargs="?", help="folder holding the landed exports")
-    parser.add_argument("--output", help="save the job's rows here as Parquet")
+    parser.add_argument("--output", help="save the job's rows in this new folder as Parquet")
     parser.add_argument("--output-root", help="folder for the reports of a whole control")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         result = fn(spark, args.exports)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(50, truncate=False)
     return 0

@@ -2,8 +2,9 @@
 
 Each function takes a session and the folder holding ``block_ops``, ``call_log``,
 ``sms_log``, ``crm_events`` and ``card_status_log`` (Parquet, read with declared schemas) and
-returns a lazy DataFrame. The three whole controls also save their reports, below
-``output_root`` or, by default, below the cluster's shared checkpoint folder.
+returns a lazy DataFrame. The three whole controls also save their reports in a new
+run folder below ``output_root`` or, by default, below the cluster's shared checkpoint folder
+(see :mod:`cardaudit.sources.reports`).
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from cardaudit.plans import statuses as ST
 from cardaudit.session import work_dir, work_root
 from cardaudit.sources import tables
 from cardaudit.sources.delimited import write_delimited
-from cardaudit.sources.reports import write_reports
+from cardaudit.sources.reports import mark_complete, new_run_id, run_dir, write_reports
 
 # ------------------------------------------------------------------ call control
 
@@ -101,10 +102,12 @@ def approx_handling_delay_quantiles(spark: SparkSession, root: str) -> DataFrame
 
 
 def call_control(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
-    """Run the call control: save its four reports and return their verdicts."""
+    """Run the call control: save its four reports in a new run folder, return their verdicts."""
     out = output_root or work_dir(spark, "call_control")
     blocks, calls = C.load(spark, root)
-    saved = write_reports(spark, C.call_control_reports(blocks, calls), out)
+    run_id = new_run_id()
+    saved = write_reports(spark, C.call_control_reports(blocks, calls), out, run_id=run_id)
+    mark_complete(spark, run_dir(out, run_id))
     return report_summary(saved)
 
 
@@ -156,19 +159,22 @@ def sms_control(spark: SparkSession, root: str, output_root: str | None = None)
 
     The two exception reports are saved first; ``sms_discrepancies`` is then written from the
     saved reports as comma-separated windows-1251 text with a header, so neither anti-join
-    runs twice. ``sms_count_check`` is saved beside it. Reruns replace earlier output.
+    runs twice. ``sms_count_check`` is saved beside it. Each run writes a new run folder.
     """
     out = (output_root or work_dir(spark, "sms_control")).rstrip("/")
     sms_log = tables.sms_log(spark, root)
     sms, due = S.load(spark, root)
     reports = S.sms_control_reports(sms_log, sms, due)
+    run_id = new_run_id()
     saved = write_reports(
         spark,
         {k: reports[k] for k in ("sms_not_sent", "sms_not_in_crm", "sms_count_check")},
         out,
+        run_id=run_id,
     )
     discrepancies = saved["sms_not_sent"].unionByName(saved["sms_not_in_crm"])
-    write_delimited(discrepancies, f"{out}/sms_discrepancies")
+    write_delimited(discrepancies, f"{run_dir(out, run_id)}/sms_discrepancies")
+    mark_complete(spark, run_dir(out, run_id))
     return report_summary({k: saved[k] for k in ("sms_not_sent", "sms_not_in_crm")})
 
 
@@ -233,7 +239,9 @@ def status_control(spark: SparkSession, root: str, output_root: str | None = Non
     # shared checkpoint folder.
     work_root(spark)
     current = current.checkpoint(eager=True)
-    saved = write_reports(spark, ST.status_control_reports(current, crm), out)
+    run_id = new_run_id()
+    saved = write_reports(spark, ST.status_control_reports(current, crm), out, run_id=run_id)
+    mark_complete(spark, run_dir(out, run_id))
     return report_summary(saved)
 
 

@@ -8,8 +8,10 @@ Coverage only grows, so the job keeps two increments per batch, both keyed by ba
 * the operation ids newly covered, found by checking every candidate block against the new
   calls, plus candidates not seen before against all calls so far.
 
-The published report is the current candidates minus every covered operation id. A call that
-arrives in a later file than its week simply covers its block in that later batch.
+The published report is the current candidates minus every covered operation id, written as
+a new version per batch below ``report_path`` (read it with
+:func:`cardaudit.streaming.state.read_latest`). A call that arrives in a later file than its
+week simply covers its block in that later batch.
 """
 
 from __future__ import annotations
@@ -58,8 +60,8 @@ def process_batch(
     """Add one batch of call files and republish the report."""
     calls_root, keys_root, covered_root = (f"{state_root}/{n}" for n in ("calls", "keys", "covered"))
     prepared = C.prepare_calls(batch, cfg)
-    state.write_batch(prepared, calls_root, batch_id)
-    new_calls = spark.read.schema(prepared.schema).parquet(f"{calls_root}/batch_id={batch_id}")
+    written = state.write_batch(prepared, calls_root, batch_id)
+    new_calls = spark.read.schema(prepared.schema).parquet(written)
 
     blocks = C.prepare_blocks(tables.block_ops(spark, blocks_root), cfg)
     candidates = _candidate_keys(blocks, cfg)
@@ -74,7 +76,7 @@ def process_batch(
 
     covered_all = state.read_batches(spark, covered_root, _OPS, before=batch_id + 1)
     report = anti_join(C.first_call_candidates(blocks, cfg), covered_all, ["op_id"])
-    report.write.mode("overwrite").parquet(report_path)
+    state.write_batch(report, report_path, batch_id)
 
 
 def start(

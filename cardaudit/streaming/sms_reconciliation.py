@@ -2,8 +2,10 @@
 
 Messages stream in file by file; CRM is a table read afresh per batch, since a message may be
 sent days after its CRM row. Each batch saves its prepared messages keyed by batch id (a
-replayed batch replaces its own output), then republishes the discrepancy table over all
-messages so far. Once every file is read the table equals the batch SMS control's.
+replayed batch supersedes its own earlier attempt), then publishes the discrepancy table over
+all messages so far as a new version below ``report_path`` (read it with
+:func:`cardaudit.streaming.state.read_latest`). Once every file is read the table equals the
+batch SMS control's.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ def process_batch(
     state.write_batch(prepared, messages_root, batch_id)
     messages = state.read_batches(spark, messages_root, prepared.schema, before=batch_id + 1)
     due = S.sms_due(S.prepare_crm(tables.crm_events(spark, crm_root)), cfg)
-    S.sms_discrepancies(messages, due, cfg).write.mode("overwrite").parquet(report_path)
+    state.write_batch(S.sms_discrepancies(messages, due, cfg), report_path, batch_id)
 
 
 def start(

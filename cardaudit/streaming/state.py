@@ -1,9 +1,10 @@
-"""Batch-keyed state folders for ``foreachBatch`` jobs.
+"""Batch-keyed, append-only state folders for ``foreachBatch`` jobs.
 
-Every micro-batch writes its output below ``{root}/batch_id={n}``, replacing whatever an
-earlier, interrupted attempt of the same batch left there. Readers take only batches before the
-current one, so a replayed batch sees exactly the state it saw the first time, and the result
-does not depend on how often a batch ran.
+Every attempt of micro-batch ``n`` writes a new folder ``{root}/{n:012d}-{attempt}``; attempt
+ids sort by time and Spark marks a finished write with ``_SUCCESS``. Readers take, per batch,
+the newest finished attempt, and only batches before the current one, so a batch replayed after
+a failure sees exactly the state it saw the first time and its new attempt supersedes the old
+one. Nothing is ever deleted: retention of old attempts is left to the operator.
 """
 
 from __future__ import annotations
@@ -11,49 +12,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cardaudit.sources.reports import new_run_id
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def batch_ids(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids with a completed write below ``root`` (a ``_SUCCESS`` marker)."""
-    fs, p = _fs(spark, root)
+def batch_folders(spark: SparkSession, root: str) -> dict[int, str]:
+    """Batch id -> folder of its newest finished attempt below ``root``."""
+    fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):
-        return []
-    ids = []
-    for status in fs.listStatus(p):
+        return {}
+    found: dict[int, str] = {}
+    for status in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
         name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(
-            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+        head, _, _ = name.partition("-")
+        if not head.isdigit():
+            continue
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found[int(head)] = f"{root.rstrip('/')}/{name}"
+    return found
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Save ``df`` as the output of ``batch_id``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Save ``df`` as a new attempt of ``batch_id``; returns the folder written."""
+    path = f"{root.rstrip('/')}/{batch_id:012d}-{new_run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
 
 def read_batches(
     spark: SparkSession, root: str, schema: T.StructType, before: int | None = None
 ) -> DataFrame:
-    """Union of all completed batch outputs (only those with an id below ``before``)."""
-    ids = [i for i in batch_ids(spark, root) if before is None or i < before]
-    if not ids:
+    """Union of the finished batch outputs (only those with an id below ``before``)."""
+    folders = batch_folders(spark, root)
+    paths = [f for b, f in sorted(folders.items()) if before is None or b < before]
+    if not paths:
         return spark.createDataFrame([], schema)
-    paths = [f"{root.rstrip('/')}/batch_id={i}" for i in ids]
     return spark.read.schema(schema).parquet(*paths)
 
 
 def read_latest(
-    spark: SparkSession, root: str, schema: T.StructType, before: int | None = None
+    spark: SparkSession, root: str, schema: T.StructType | None = None, before: int | None = None
 ) -> DataFrame:
-    """The newest completed batch output (below ``before``), or an empty frame."""
-    ids = [i for i in batch_ids(spark, root) if before is None or i < before]
+    """The newest finished batch output (below ``before``); empty when there is none."""
+    folders = batch_folders(spark, root)
+    ids = [b for b in folders if before is None or b < before]
     if not ids:
+        if schema is None:
+            raise FileNotFoundError(f"nothing published below {root}")
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/batch_id={ids[-1]}")
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(folders[max(ids)])

@@ -8,7 +8,9 @@ the current one inherits from.
 
 Progress is the stream's checkpoint; every batch writes a new state version keyed by its
 batch id, so a batch replayed after a failure rebuilds the same version instead of applying
-its rows twice. Rows are also de-duplicated on (source_file, row_no).
+its rows twice. Rows are also de-duplicated on (source_file, row_no). The current table is
+published as a new version per batch below ``table_path``; :func:`read_current` reads the
+newest.
 """
 
 from __future__ import annotations
@@ -63,7 +65,7 @@ def merge_batch(
     redone = _top_two(previous.join(touched, on="pan", how="left_semi").unionByName(rows))
     state.write_batch(kept.unionByName(redone), state_root, batch_id)
     latest = state.read_latest(spark, state_root, rows.schema, before=batch_id + 1)
-    current_from_state(latest).write.mode("overwrite").parquet(table_path)
+    state.write_batch(current_from_state(latest), table_path, batch_id)
 
 
 def start(
@@ -94,5 +96,5 @@ def start(
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The published current-status table."""
-    return spark.read.parquet(table_path)
+    """The newest published version of the current-status table."""
+    return state.read_latest(spark, table_path)
