@@ -118,7 +118,8 @@ def sms_due(crm: DataFrame, cfg: SmsConfig = DEFAULT) -> DataFrame:
     )
 
 
-def _discrepancy_shape(df: DataFrame, reason: str) -> DataFrame:
+def discrepancy_shape(df: DataFrame, reason: str) -> DataFrame:
+    """Label rows with ``reason`` and give them the discrepancy table's columns."""
     df = tag_rows(df, reason, "reason")
     have = set(df.columns)
     cols = []
@@ -132,20 +133,20 @@ def _discrepancy_shape(df: DataFrame, reason: str) -> DataFrame:
 
 def sms_not_sent(sms: DataFrame, due: DataFrame, cfg: SmsConfig = DEFAULT) -> DataFrame:
     """Due CRM rows whose phone received no message (null phones match each other)."""
-    return _discrepancy_shape(anti_join(due, sms, ["phone"]), cfg.reason_not_sent)
+    return discrepancy_shape(anti_join(due, sms, ["phone"]), cfg.reason_not_sent)
 
 
 def sms_not_in_crm(sms: DataFrame, due: DataFrame, cfg: SmsConfig = DEFAULT) -> DataFrame:
     """Messages whose phone has no due CRM row; CRM rows that are not due do not count."""
-    return _discrepancy_shape(anti_join(sms, due, ["phone"]), cfg.reason_not_in_crm)
+    return discrepancy_shape(anti_join(sms, due, ["phone"]), cfg.reason_not_in_crm)
 
 
 def sms_discrepancies(sms: DataFrame, due: DataFrame, cfg: SmsConfig = DEFAULT) -> DataFrame:
     """Both kinds of SMS exception in one table; nothing is paired or merged."""
     not_sent, not_in_crm = unmatched_both_ways(due, sms, ["phone"])
     return combine_exceptions(
-        _discrepancy_shape(not_sent, cfg.reason_not_sent),
-        _discrepancy_shape(not_in_crm, cfg.reason_not_in_crm),
+        discrepancy_shape(not_sent, cfg.reason_not_sent),
+        discrepancy_shape(not_in_crm, cfg.reason_not_in_crm),
     )
 
 

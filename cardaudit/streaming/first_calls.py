@@ -6,7 +6,8 @@ Coverage only grows, so the job keeps two increments per batch, both keyed by ba
 
 * the batch's prepared calls, and
 * the operation ids newly covered, found by checking every candidate block against the new
-  calls, plus candidates not seen before against all calls so far.
+  calls, plus candidates not seen before against the calls so far on their own keys (skipped
+  when no new candidate arrived, so a batch costs the candidates plus its own calls).
 
 The published report is the current candidates minus every covered operation id, written as
 a new version per batch below ``report_path`` (read it with
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 from cardaudit import schemas
 from cardaudit.config import CallConfig
 from cardaudit.functions import add_minutes
-from cardaudit.operators.joins import anti_join
+from cardaudit.operators.joins import anti_join, semi_join
 from cardaudit.plans import calls as C
 from cardaudit.sources import tables
 from cardaudit.streaming import state
@@ -67,12 +68,15 @@ def process_batch(
     candidates = _candidate_keys(blocks, cfg)
     seen = state.read_batches(spark, keys_root, candidates.schema, before=batch_id)
     fresh = candidates.join(seen, on=_KEYS, how="left_anti")
-    all_calls = state.read_batches(spark, calls_root, new_calls.schema, before=batch_id + 1)
-    newly = _covered_ops(candidates, new_calls, cfg).unionByName(
-        _covered_ops(fresh, all_calls, cfg)
-    ).distinct()
-    state.write_batch(fresh, keys_root, batch_id)
-    state.write_batch(newly, covered_root, batch_id)
+    fresh_path = state.write_batch(fresh, keys_root, batch_id)
+    fresh = spark.read.schema(candidates.schema).parquet(fresh_path)
+    newly = _covered_ops(candidates, new_calls, cfg)
+    if not fresh.isEmpty():
+        # Only new candidates need the whole call history, and only for their own keys.
+        history = state.read_batches(spark, calls_root, new_calls.schema, before=batch_id + 1)
+        history = semi_join(history, fresh, ["phone", "operator"])
+        newly = newly.unionByName(_covered_ops(fresh, history, cfg))
+    state.write_batch(newly.distinct(), covered_root, batch_id)
 
     covered_all = state.read_batches(spark, covered_root, _OPS, before=batch_id + 1)
     report = anti_join(C.first_call_candidates(blocks, cfg), covered_all, ["op_id"])

@@ -1,25 +1,36 @@
 """Reconcile SMS export files against CRM continuously as they land.
 
-Messages stream in file by file; CRM is a table read afresh per batch, since a message may be
-sent days after its CRM row. Each batch saves its prepared messages keyed by batch id (a
-replayed batch supersedes its own earlier attempt), then publishes the discrepancy table over
-all messages so far as a new version below ``report_path`` (read it with
-:func:`cardaudit.streaming.state.read_latest`). Once every file is read the table equals the
-batch SMS control's.
+Messages stream in file by file; CRM is an append-only table read afresh per batch, since a
+message may be sent days after its CRM row. Rows that CRM gains can only match more messages,
+so a matched message stays matched and the state is small:
+
+* the distinct phone keys of all messages so far (for "due row without a message"), and
+* the messages still without a due CRM row (for "message without a due row").
+
+Each batch folds its messages into both, re-checks the unmatched messages against the current
+CRM and publishes the discrepancy table as a new version below ``report_path`` (read it with
+:func:`cardaudit.streaming.state.read_latest`). A batch costs the due CRM rows, the unmatched
+messages and its own messages, not the whole message history. Every state write is keyed by
+batch id, so a replayed batch supersedes its own earlier attempt. Once every file is read the
+table equals the batch SMS control's.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
 from cardaudit import schemas
 from cardaudit.config import SmsConfig
+from cardaudit.operators.joins import anti_join, combine_exceptions
 from cardaudit.plans import sms as S
 from cardaudit.sources import tables
 from cardaudit.streaming import state
 
 DEFAULT = SmsConfig()
 
+_PHONES = T.StructType([T.StructField("phone", T.StringType(), True)])
+
 
 def process_batch(
     spark: SparkSession,
@@ -30,13 +41,23 @@ def process_batch(
     report_path: str,
     cfg: SmsConfig = DEFAULT,
 ) -> None:
-    """Add one batch of message files and republish the discrepancy table."""
-    messages_root = f"{state_root}/messages"
+    """Fold one batch of message files into the state and republish the discrepancy table."""
+    phones_root, unmatched_root = f"{state_root}/phones", f"{state_root}/unmatched"
     prepared = S.prepare_sms(batch, cfg)
-    state.write_batch(prepared, messages_root, batch_id)
-    messages = state.read_batches(spark, messages_root, prepared.schema, before=batch_id + 1)
     due = S.sms_due(S.prepare_crm(tables.crm_events(spark, crm_root)), cfg)
-    state.write_batch(S.sms_discrepancies(messages, due, cfg), report_path, batch_id)
+
+    phones = state.read_latest(spark, phones_root, _PHONES, before=batch_id)
+    phones = phones.unionByName(prepared.select("phone")).distinct()
+    phones = spark.read.schema(_PHONES).parquet(state.write_batch(phones, phones_root, batch_id))
+
+    waiting = state.read_latest(spark, unmatched_root, prepared.schema, before=batch_id)
+    unmatched = anti_join(waiting.unionByName(prepared), due, ["phone"])
+    unmatched_path = state.write_batch(unmatched, unmatched_root, batch_id)
+    unmatched = spark.read.schema(prepared.schema).parquet(unmatched_path)
+
+    not_sent = S.sms_not_sent(phones, due, cfg)
+    not_in_crm = S.discrepancy_shape(unmatched, cfg.reason_not_in_crm)
+    state.write_batch(combine_exceptions(not_sent, not_in_crm), report_path, batch_id)
 
 
 def start(
