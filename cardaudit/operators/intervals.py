@@ -1,12 +1,19 @@
-"""Temporal matching of rows to points in time: as-of lookups and interval pairs.
+"""Temporal matching of rows to points in time: interval existence, as-of lookups, pairs.
 
 Matching blocks to calls by phone (and operator) and a time window is a range join. A plain
 keyed join with the window as a residual condition evaluates every pair of rows that share a
 key, which explodes on busy numbers such as a service line that receives a tenth of all calls.
-Both operators here first cut time into fixed calendar buckets and key on (key, bucket), so a
+The operators here first cut time into fixed calendar buckets and key on (key, bucket), so a
 hot key is spread over many independent groups whose size is bounded by the bucket width.
 
-``next_point_at_or_after`` answers "what is the first point at or after t" without pairing rows:
+``earliest_point_within`` (used by the reports) cuts each interval into the buckets it spans
+and answers "first point inside the interval" per bucket with a running minimum; no rows are
+paired. ``interval_pairs`` returns the pairs themselves, joining pieces and points on
+(key, bucket). ``interval_join`` and ``clock_band_join`` wrap both behind join types, and
+``clock_windows`` turns "near a clock time, on any day of a period" into plain intervals.
+
+``next_point_at_or_after`` is the general as-of lookup, "what is the first point at or after
+t", with no upper bound:
 
 1. Inside the bucket of ``t``: points and left rows are unioned and ordered by time, newest
    first, within each (key, bucket); a running minimum gives the next point in the bucket.
