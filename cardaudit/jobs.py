@@ -154,6 +154,10 @@ def sms_repeats(spark: SparkSession, root: str) -> DataFrame:
     return S.sms_repeats(tables.sms_log(spark, root))
 
 
+def sms_delivery_summary(spark: SparkSession, root: str) -> DataFrame:
+    return S.sms_delivery_summary(tables.sms_log(spark, root))
+
+
 def sms_control(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Run the SMS control: save the discrepancy file and count verdict, return verdicts.
 

@@ -192,6 +192,28 @@ def sms_repeats(sms_log: DataFrame) -> DataFrame:
     )
 
 
+def sms_delivery_summary(sms_log: DataFrame, cfg: SmsConfig = DEFAULT) -> DataFrame:
+    """Messages per day of creation and delivery state, for monitoring the SMS gateway.
+
+    ``day`` is the date of ``created`` (``dd.MM.yyyy HH:mm``; unreadable text gives a null
+    day, kept as its own row). ``n_rows`` counts export lines, ``n_messages`` distinct
+    messages (creation time, phone, text and state, null equal to null) and ``n_phones``
+    distinct non-null phone keys.
+    """
+    created = F.col("created")
+    day = F.when(
+        created.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}$"),
+        F.concat(F.substring(created, 7, 4), F.lit("-"), F.substring(created, 4, 2), F.lit("-"),
+                 F.substring(created, 1, 2)).try_cast("date"),
+    )
+    message = F.struct("created", "phone", "text", "delivery")
+    return sms_log.groupBy(day.alias("day"), "delivery").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct(message).alias("n_messages"),
+        F.count_distinct(phone_key("phone", cfg.phone_key_len)).alias("n_phones"),
+    )
+
+
 def load(spark: SparkSession, root: str, cfg: SmsConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
     """Prepared messages and due CRM rows from the landed exports under ``root``."""
     sms = prepare_sms(tables.sms_log(spark, root), cfg)
