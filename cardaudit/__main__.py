@@ -15,6 +15,7 @@ import argparse
 import inspect
 import sys
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from cardaudit import jobs
@@ -44,7 +45,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.exports:
         parser.error(f"unknown job or missing exports folder: {args.job}")
 
-    spark = SparkSession.builder.appName(f"cardaudit-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"cardaudit-{args.job}")
+    if not SparkConf().contains("spark.ui.enabled"):
+        # A batch job needs no web page; pass --conf spark.ui.enabled=true to get one.
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     fn = available[args.job]
     if "output_root" in inspect.signature(fn).parameters:
         result = fn(spark, args.exports, output_root=args.output_root)
