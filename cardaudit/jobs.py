@@ -53,6 +53,10 @@ def callback_promises(spark: SparkSession, root: str) -> DataFrame:
     return C.callback_promises(prepare_blocks(spark, root))
 
 
+def callback_first_calls(spark: SparkSession, root: str) -> DataFrame:
+    return C.callback_first_calls(*C.load(spark, root))
+
+
 def first_call_evidence(spark: SparkSession, root: str) -> DataFrame:
     return C.first_call_evidence(*C.load(spark, root))
 

@@ -258,6 +258,44 @@ def callback_call_evidence(
     )
 
 
+def callback_first_calls(
+    blocks: DataFrame, calls: DataFrame, cfg: CallConfig = DEFAULT
+) -> DataFrame:
+    """Per callback promise with a readable time: the first satisfying call and how far off.
+
+    One row per promise row (repeats kept) with ``first_call_at`` (null when no call
+    satisfies the promise) and ``clock_distance`` in clock minutes from the promised time.
+    Equal promise rows get the same answer, so they are answered once and matched back on the
+    whole row.
+    """
+    promises = callback_promises(blocks, cfg).where(
+        F.col("promised_hour").isNotNull() & F.col("promised_minute").isNotNull()
+    )
+    cols = list(promises.columns)
+    windows = _callback_windows(promises, cfg)
+    first = earliest_point_within(
+        windows,
+        _call_points(calls, ["phone"]),
+        keys=["phone"],
+        lo="window_lo",
+        hi="window_hi",
+        point_at="started_at",
+        by=cols,
+        out="first_call_at",
+        bucket_minutes=cfg.bucket_minutes,
+    )
+    answer = first.select(*[F.col(c).alias(f"__a_{c}") for c in cols], "first_call_at")
+    same_row = [F.col(c).eqNullSafe(F.col(f"__a_{c}")) for c in cols]
+    cond = same_row[0]
+    for c in same_row[1:]:
+        cond = cond & c
+    return promises.join(answer, cond, "left").select(
+        *cols,
+        "first_call_at",
+        clock_distance("first_call_at", "promised_hour", "promised_minute").alias("clock_distance"),
+    )
+
+
 def callback_promises(blocks: DataFrame, cfg: CallConfig = DEFAULT) -> DataFrame:
     """Every block row that promised a callback, with the promised clock time."""
     return callback_rows(blocks, cfg).select(
