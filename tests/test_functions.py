@@ -11,7 +11,6 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from cardaudit.functions import (
     card_fragment,

@@ -11,7 +11,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import types as T
 
 from cardaudit.operators.intervals import (
     clock_band_join,
