@@ -1,0 +1,108 @@
+"""Current status per card kept in Spark's state store, upserted by card as files land.
+
+A stateful operator keyed by card holds the card's two newest rows (all the one-step id fill
+needs). Each micro-batch touches only the cards in its files: their state is merged with the
+new rows, the newest two are kept, and the card's current row is emitted. Spark's state store
+versions the state with the checkpoint, so a restart resumes from the last committed batch
+and a replayed batch starts from the state before it. Emitted rows are appended to a change
+log keyed by batch id; :func:`read_current` takes the newest row per card from it.
+
+Rows are de-duplicated on (source_file, row_no), so a file seen twice changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from cardaudit import schemas
+from cardaudit.config import StatusConfig
+from cardaudit.operators.transforms import latest_per_key
+from cardaudit.plans.statuses import CURRENT_COLUMNS, status_history
+from cardaudit.streaming import state as batches
+
+DEFAULT = StatusConfig()
+
+_ROW = [
+    ("source_file", T.StringType()),
+    ("row_no", T.LongType()),
+    ("service", T.StringType()),
+    ("pan", T.StringType()),
+    ("changed_at", T.TimestampNTZType()),
+    ("old_status", T.StringType()),
+    ("new_status", T.StringType()),
+    ("comment", T.StringType()),
+    ("utrnno", T.StringType()),
+]
+CURRENT = T.StructType([T.StructField(n, t, True) for n, t in _ROW])
+_STATE = T.StructType(
+    [T.StructField(f"{slot}_{n}", t, True) for slot in ("a", "b") for n, t in _ROW]
+    + [T.StructField("n", T.IntegerType(), True)]
+)
+
+
+def _merge_card(key, frames, group_state):
+    """Fold a card's new rows into its two newest rows and emit its current row."""
+    import pandas as pd
+
+    names = [n for n, _ in _ROW]
+    parts = [pdf[names] for pdf in frames]
+    if group_state.exists:
+        values = group_state.get
+        held = int(values[-1])
+        for i, slot in enumerate(("a", "b")[:held]):
+            parts.append(pd.DataFrame([values[i * len(names):(i + 1) * len(names)]], columns=names))
+    rows = pd.concat(parts, ignore_index=True).drop_duplicates(["source_file", "row_no"])
+    rows["__t"] = pd.to_datetime(rows["changed_at"])
+    rows = rows.sort_values(
+        ["__t", "source_file", "row_no"], ascending=[False, True, True], na_position="last"
+    ).drop(columns="__t").head(2)
+    top = list(rows.itertuples(index=False, name=None))
+    flat: list = []
+    for i in range(2):
+        flat.extend(top[i] if i < len(top) else [None] * len(names))
+    group_state.update(tuple(flat) + (len(top),))
+    current = dict(zip(names, top[0]))
+    if current["utrnno"] is None and len(top) > 1:
+        current["utrnno"] = top[1][names.index("utrnno")]
+    yield pd.DataFrame([current], columns=names)
+
+
+def start(
+    spark: SparkSession,
+    landing: str,
+    changes_path: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    available_now: bool = True,
+    cfg: StatusConfig = DEFAULT,
+):
+    """Start the stream over Parquet status files landing in ``landing``."""
+    source = (
+        spark.readStream.schema(schemas.CARD_STATUS_LOG)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(landing)
+    )
+    current = status_history(source, cfg).groupBy("pan").applyInPandasWithState(
+        _merge_card,
+        outputStructType=CURRENT,
+        stateStructType=_STATE,
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    writer = current.writeStream.outputMode("update").foreachBatch(
+        lambda df, batch_id: batches.write_batch(
+            df.withColumn("batch_id", F.lit(batch_id).cast("long")), changes_path, batch_id
+        )
+    ).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def read_current(spark: SparkSession, changes_path: str) -> DataFrame:
+    """The current status per card: its newest emitted row across the change log."""
+    schema = T.StructType(CURRENT.fields + [T.StructField("batch_id", T.LongType(), True)])
+    log = batches.read_batches(spark, changes_path, schema)
+    return latest_per_key(log, ["pan"], "batch_id", []).select(*CURRENT_COLUMNS)
