@@ -52,7 +52,7 @@ def _merge_card(key, frames, group_state):
     if group_state.exists:
         values = group_state.get
         held = int(values[-1])
-        for i, slot in enumerate(("a", "b")[:held]):
+        for i in range(held):
             parts.append(pd.DataFrame([values[i * len(names):(i + 1) * len(names)]], columns=names))
     rows = pd.concat(parts, ignore_index=True).drop_duplicates(["source_file", "row_no"])
     rows["__t"] = pd.to_datetime(rows["changed_at"])
