@@ -190,6 +190,13 @@ def common_subsequence(one: np.ndarray, other: np.ndarray) -> int:
 
 
 def _search(items: _Items, rules: LeakRules):
+    telling = [frozenset(w[items.weight[w] > 0].tolist()) for w in items.words]
+    # Half of what a passage shares with an item that holds only just enough of it.
+    least = [
+        max(min(2, len(terms)), rules.reworded / 2 * len(terms) * min(1, 2 * _BLOCK / max(len(w), 1)))
+        for terms, w in zip(telling, items.words)
+    ]
+
     def check(item: int, place: np.ndarray, low: int, high: int, begin: int, end: int):
         """Share of the item found where its informative words line up with the passage."""
         own = items.words[item]
@@ -231,7 +238,15 @@ def _search(items: _Items, rules: LeakRules):
                 cosine = _unit(latent + follows) @ vectors
                 alone = _unit(latent) @ vectors
                 best: dict[tuple[int, int], tuple] = {}
-                for k, item in zip(*np.nonzero(np.maximum(cosine, alone) >= rules.cosine)):
+                terms, starts = place[at], np.append(starts, len(at))
+                candidates = np.nonzero(np.maximum(cosine, alone) >= rules.cosine)
+                seen = -1
+                for k, item in zip(*(side.tolist() for side in candidates)):
+                    if k != seen:
+                        seen, both = k, k + 1 < len(used) and used[k + 1] == used[k] + 1
+                        own = set(terms[starts[k] : starts[k + 1 + both]].tolist())
+                    if len(own & telling[item]) < least[item]:
+                        continue
                     row = int(np.searchsorted(shift, used[k], "right")) - 1
                     low, high = int(begins[row]), int(begins[row + 1])
                     begin = low + int(used[k] - shift[row]) * _BLOCK

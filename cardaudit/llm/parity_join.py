@@ -24,6 +24,7 @@ from cardaudit.llm.storage import stored
 from cardaudit.llm.words import mix, rows_of, shingles, slices, words
 
 _SKETCH_BITS = 2048
+_BITMAP_BITS = 1 << 25
 _BLOCK = 2048  # sets of one candidate group that a task compares at a time
 
 
@@ -193,6 +194,27 @@ def _verify(k: int, percent: int):
     return verify
 
 
+def _only_needed(texts: DataFrame, needed: DataFrame) -> DataFrame:
+    """The texts whose key is in ``needed``.
+
+    A bitmap of fixed size goes to every task and drops most other texts before they are shuffled;
+    the join that follows decides.
+    """
+    slot = F.pmod("text_key", F.lit(_BITMAP_BITS))
+    filled = needed.select(slot.alias("slot")).groupBy(F.expr("slot div 32").alias("word"))
+    bits = np.zeros(_BITMAP_BITS // 32, np.uint32)
+    rows = filled.agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 32 as int))")).alias("bits")).toPandas()
+    bits[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    shared = texts.sparkSession.sparkContext.broadcast(bits)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = np.mod(batch.column(0).to_numpy(), _BITMAP_BITS)
+            yield batch.filter(pa.array((shared.value[place // 32] >> (place % 32).astype(np.uint32) & 1) == 1))
+
+    return texts.mapInArrow(keep, texts.schema).join(needed, "text_key", "left_semi")
+
+
 def _checked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
     """``(a, b, linked)``: the exact verdict on each pair, from the texts themselves."""
     keyed = stored(
@@ -201,7 +223,7 @@ def _checked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, k: int, perce
         "pairs",
     )
     needed = keyed.select(F.explode(F.array("a_key", "b_key")).alias("text_key")).distinct()
-    used = stored(texts.join(needed, "text_key", "left_semi").dropDuplicates(["text_key"]), "pair-texts")
+    used = stored(_only_needed(texts, needed).dropDuplicates(["text_key"]), "pair-texts")
     with_texts = keyed.join(used.toDF("a_key", "a_text"), "a_key").join(used.toDF("b_key", "b_text"), "b_key")
     return stored(
         with_texts.select("a", "b", "a_text", "b_text")
