@@ -52,6 +52,7 @@ class _Items:
     weight: np.ndarray = field(default_factory=lambda: np.zeros(0))
     space: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
     vectors: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
+    known: np.ndarray = field(default_factory=lambda: np.zeros(0))  # length that the space keeps
 
     def place(self, value: np.ndarray) -> np.ndarray:
         """Place of each word hash among the terms, -1 for others."""
@@ -222,6 +223,8 @@ def _search(items: _Items, rules: LeakRules):
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors = items.vectors.T.astype(np.float32)
+        # An item that the leading dimensions hardly show has to be less alike in them.
+        bar = rules.cosine * items.known.astype(np.float32)
         space = (items.space * items.weight[:, None]).astype(np.float32)
         for batch in batches:
             out = []
@@ -239,7 +242,7 @@ def _search(items: _Items, rules: LeakRules):
                 alone = _unit(latent) @ vectors
                 best: dict[tuple[int, int], tuple] = {}
                 terms, starts = place[at], np.append(starts, len(at))
-                candidates = np.nonzero(np.maximum(cosine, alone) >= rules.cosine)
+                candidates = np.nonzero(np.maximum(cosine, alone) >= bar)
                 seen = -1
                 for k, item in zip(*(side.tolist() for side in candidates)):
                     if k != seen:
@@ -306,8 +309,10 @@ def _leaks_of(docs, rows, id_col, text_col, item_col, item_type, answers, rules)
 
     passages = stored(texts.mapInArrow(_sparse_passages(items), "terms array<int>"), "passages")
     items.space = latent_space(passages, items.weight, rules.rank)
-    vectors = [(items.space[w] * items.weight[w][:, None]).sum(axis=0) for w in items.words]
-    items.vectors = _unit(np.array(vectors))
+    vectors = np.array([(items.space[w] * items.weight[w][:, None]).sum(axis=0) for w in items.words])
+    full = [np.linalg.norm(np.bincount(w, items.weight[w])) for w in items.words]
+    items.known = np.minimum(np.linalg.norm(vectors, axis=1) / np.maximum(full, 1e-9), 1)
+    items.vectors = _unit(vectors)
     found = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).mapInArrow(
         _search(items, rules),
         f"id {docs.schema[id_col].dataType.simpleString()}, item long, found_share double, "

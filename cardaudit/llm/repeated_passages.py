@@ -67,15 +67,18 @@ def _paragraphs(k: int, bands: int):
                 whole = mix(np.bitwise_xor.reduceat(shingle, starts) ^ np.add.reduceat(shingle, starts))
                 least = [np.minimum.reduceat(mix(shingle ^ seed), starts) for seed in seeds]
                 least = np.stack([mix(value ^ seed) for value, seed in zip(least, seeds)], axis=1)
+                # Copies of a paragraph need no bands of their own.
+                new = np.zeros(len(begins), bool)
+                new[np.unique(whole, return_index=True)[1]] = True
                 row = found.row[begins]
                 opening = np.searchsorted(found.row, row)
                 offsets = pa.array(np.append(starts, len(shingle)), pa.int32())
-                every = pa.array(np.arange(len(begins) + 1) * bands, pa.int32())
+                every = pa.array(np.concatenate([[0], np.cumsum(new)]) * bands, pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.take(pa.array(row)), pa.array(begins - opening), pa.array(size),
                         pa.array(whole.view(np.int64)),
-                        pa.ListArray.from_arrays(every, pa.array(least.ravel().view(np.int64))),
+                        pa.ListArray.from_arrays(every, pa.array(least[new].ravel().view(np.int64))),
                         pa.ListArray.from_arrays(offsets, pa.array((shingle >> np.uint64(32)).astype(np.uint32).view(np.int32))),
                     ],
                     names=["id", "first_word", "n_words", "paragraph", "bands", "shingles"],
@@ -133,13 +136,14 @@ def repeated_passages(
 
 def _similar(paragraphs: DataFrame, similarity: float) -> DataFrame:
     """Pairs of different paragraphs that are similar enough, from those with a MinHash in common."""
-    banded = paragraphs.select(F.explode("bands").alias("band"), "paragraph")
     # A band's paragraphs are compared with its smallest and its largest, not with one another.
-    ends = banded.groupBy("band").agg(F.min("paragraph").alias("low"), F.max("paragraph").alias("high"))
-    ends = ends.where("low < high")
-    pairs = banded.join(ends, "band").select("paragraph", F.explode(F.array("low", "high")).alias("other"))
+    band = Window.partitionBy("band")
+    banded = paragraphs.select(F.explode("bands").alias("band"), "paragraph")
+    banded = banded.withColumn("low", F.min("paragraph").over(band)).withColumn("high", F.max("paragraph").over(band))
+    pairs = banded.where("low < high").select("paragraph", F.explode(F.array("low", "high")).alias("other"))
+    pairs = pairs.where("paragraph <> other")
     pairs = stored(
-        pairs.where("paragraph <> other").select(F.least("paragraph", "other").alias("a"), F.greatest("paragraph", "other").alias("b")).distinct(),
+        pairs.select(F.least("paragraph", "other").alias("a"), F.greatest("paragraph", "other").alias("b")).distinct(),
         "paragraph-pairs",
     )
     used = pairs.select(F.explode(F.array("a", "b")).alias("paragraph")).distinct()
