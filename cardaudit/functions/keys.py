@@ -36,7 +36,7 @@ def is_valid_id(c: Column | str, max_digits: int = 18) -> Column:
 
     Null text gives false, never null, so the result splits rows cleanly in two.
     """
-    return F.coalesce(trim_space(c).rlike(f"^[0-9]{{1,{max_digits}}}$"), F.lit(False))
+    return F.coalesce(trim_space(c).rlike(rf"^[0-9]{{1,{max_digits}}}\z"), F.lit(False))
 
 
 def integer_key(c: Column | str, max_digits: int = 18) -> Column:

@@ -45,7 +45,7 @@ def promised_time(c: Column | str, pos: int = 15, length: int = 5) -> tuple[Colu
     two ASCII digits; anything else gives nulls for both.
     """
     part = F.substring(_c(c), pos, length)
-    ok = F.coalesce(part.rlike(r"^[0-9]{1,2}:[0-9]{1,2}$"), F.lit(False))
+    ok = F.coalesce(part.rlike(r"^[0-9]{1,2}:[0-9]{1,2}\z"), F.lit(False))
     hour = F.when(ok, F.split(part, ":").getItem(0).cast("int"))
     minute = F.when(ok, F.split(part, ":").getItem(1).cast("int"))
     return hour, minute

@@ -11,6 +11,7 @@ from cardaudit.functions.keys import is_valid_id
 from cardaudit.functions.times import micros_between
 from cardaudit.operators.sizing import broadcast_if_small
 from cardaudit.session import work_root
+from cardaudit.session import work_root
 
 
 def drop_columns(df: DataFrame, names: list[str]) -> DataFrame:
@@ -95,11 +96,14 @@ def drop_trailer(
 ) -> DataFrame:
     """Remove each file's last line (its greatest row number), the export's totals line.
 
-    The per-file maxima come from a map-side aggregation with one row per file. They are
+    The per-file maxima come from a map-side aggregation with one row per file, which runs at
+    once and is checkpointed, so that the lines are read for it a single time. They are
     broadcast when the file count is within ``max_files``, so the large side never shuffles;
     beyond that a regular keyed anti-join is used.
     """
     last = df.groupBy(file_col).agg(F.max(row_col).alias("__last_row"))
+    work_root(df.sparkSession)  # makes sure that there is a checkpoint folder
+    last = last.checkpoint()
     last = broadcast_if_small(last, max_files)
     cond = (F.col(file_col).eqNullSafe(F.col("__last_file"))) & (
         F.col(row_col) == F.col("__last_row")

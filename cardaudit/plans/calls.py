@@ -447,22 +447,30 @@ def repeated_operation_ids(block_ops: DataFrame, cfg: CallConfig = DEFAULT) -> D
     )
 
 
-def heavy_phone_calls(call_log: DataFrame, share: float = 0.0075, cfg: CallConfig = DEFAULT) -> DataFrame:
-    """Phone keys holding at least ``share`` of all call lines (totals lines excluded).
+def heavy_phone_calls(
+    call_log: DataFrame, share: float = 0.0075, tracked: int = 10_000, cfg: CallConfig = DEFAULT
+) -> DataFrame:
+    """Phone keys holding at least ``share`` of all call lines (totals lines excluded), estimated.
 
-    Counts come from one aggregation that combines on the map side, so a number holding a
-    third of the lines is summed in every task before the shuffle. Null phones count in the
-    total but are never reported.
+    One scan fills a frequent-items sketch of ``tracked`` keys for each file, and the sketches are
+    merged, so memory does not grow with the number of phones. Each file's last line, the totals
+    line, is taken off its key's count. Null phones count in the total but are never reported.
     """
-    body = drop_trailer(call_log).select(phone_key("phone", cfg.phone_key_len).alias("phone_key"))
-    total = body.agg(F.count(F.lit(1)).alias("__n"))
-    counts = body.where(F.col("phone_key").isNotNull()).groupBy("phone_key").agg(
-        F.count(F.lit(1)).alias("est_calls")
-    )
+    keyed = call_log.select("source_file", "row_no", phone_key("phone", cfg.phone_key_len).alias("key"))
+    files = keyed.groupBy("source_file").agg(
+        F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("sketch"),
+        F.max_by(F.struct("key"), "row_no").alias("last"),
+    )
+    merged = files.agg(
+        F.expr("sum(n - 1)").alias("total"), F.collect_list("last.key").alias("last"),
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+    )
+    most = int(2 / share)
+    found = merged.select("total", "last", F.expr(f"inline(approx_top_k_estimate(sketch, {most}))"))
+    calls = F.col("count") - F.expr("size(filter(last, key -> key = item))")
     return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("est_calls") >= F.col("__n") * F.lit(share))
-        .select("phone_key", "est_calls")
+        found.where("item is not null").select(F.col("item").alias("phone_key"), calls.alias("est_calls"), "total")
+        .where(F.col("est_calls") >= F.col("total") * F.lit(share)).select("phone_key", "est_calls")
     )
 
 

@@ -52,15 +52,17 @@ DISCREPANCY_COLUMNS = [
 def prepare_crm(crm_events: DataFrame) -> DataFrame:
     """Drop the unused event columns and parse the transaction's authorisation time.
 
-    ``auth_time`` is read day-first dotted or ISO. Any other non-null text stops the job:
-    the check is a filter, so it holds even when a later step does not use the time.
+    ``auth_time`` is read day-first dotted or ISO. Any other non-null text stops the job. The
+    check is a filter, so it holds even when a later step does not use the time, and it also
+    guards the columns that later filters test: otherwise the scan could skip the bad row's file.
     """
     bad = is_bad_timestamp_text("auth_time")
-    checked = crm_events.where(
-        F.when(bad, F.raise_error(F.concat(F.lit("unparseable auth_time: "), F.col("auth_time"))))
-        .otherwise(F.lit(True))
-        .cast("boolean")
-    )
+    fail = F.raise_error(F.concat(F.lit("unparseable auth_time: "), F.col("auth_time")))
+    checked = crm_events.where(F.when(bad, fail).otherwise(F.lit(True)).cast("boolean"))
+    checked = checked.withColumns({
+        name: F.when(bad, fail.cast(checked.schema[name].dataType)).otherwise(F.col(name))
+        for name in ("card_state", "fraud_flag", "result", "utrnno", "phone")
+    })
     kept = drop_columns(checked, ["event_type", "has_note", "event_time", "interaction_time"])
     return kept.select(
         parse_timestamp("auth_time", "auth_time").alias("auth_at"),

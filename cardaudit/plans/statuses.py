@@ -215,10 +215,8 @@ def time_format_violations(crm_events: DataFrame, status_log: DataFrame) -> Data
 def daily_distinct_cards(status_log: DataFrame) -> DataFrame:
     """Status changes and distinct cards per calendar day.
 
-    The distinct count is exact: Spark plans it as a map-side de-duplication of (day, card)
-    followed by a count, so no task holds more than its share of pairs and memory per day is
-    not bounded by one task. A sketch would miss the 2% bound on small days, where 2% is less
-    than one card.
+    The distinct count is estimated by a HyperLogLog sketch of 65,536 registers for each day, which
+    tasks fill on their own and merge. It is practically exact for small days.
     """
     days = status_log.where(F.col("pan").isNotNull()).select(
         F.to_date(try_parse_timestamp("changed_at")).alias("day"), "pan"
@@ -226,7 +224,7 @@ def daily_distinct_cards(status_log: DataFrame) -> DataFrame:
     return (
         days.where(F.col("day").isNotNull())
         .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("n_changes"), F.count_distinct("pan").alias("est_cards"))
+        .agg(F.count(F.lit(1)).alias("n_changes"), F.hll_sketch_estimate(F.hll_sketch_agg("pan", 16)).alias("est_cards"))
     )
 
 

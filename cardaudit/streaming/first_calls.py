@@ -67,7 +67,7 @@ def process_batch(
     blocks = C.prepare_blocks(tables.block_ops(spark, blocks_root), cfg)
     candidates = _candidate_keys(blocks, cfg)
     seen = state.read_batches(spark, keys_root, candidates.schema, before=batch_id)
-    fresh = candidates.join(seen, on=_KEYS, how="left_anti")
+    fresh = anti_join(candidates, seen, _KEYS)
     fresh_path = state.write_batch(fresh, keys_root, batch_id)
     fresh = spark.read.schema(candidates.schema).parquet(fresh_path)
     newly = _covered_ops(candidates, new_calls, cfg)
