@@ -33,8 +33,8 @@ class LeakRules:
     answer's words.
     """
 
-    rank: int = 96
-    common: float = 0.05
+    rank: int = 256
+    common: float = 0.005
     cosine: float = 0.35
     copied: float = 0.75
     reworded: float = 0.5
@@ -121,7 +121,7 @@ def _sparse_passages(items: _Items):
                 _, begins = np.unique(passage[order], return_index=True)
                 offsets = pa.array(np.append(begins, len(term)), pa.int32())
                 terms = pa.ListArray.from_arrays(offsets, pa.array(term))
-                terms = terms.filter(pa.array(np.diff(np.append(begins, len(term))) > 1))
+                terms = terms.filter(pa.array(np.diff(np.append(begins, len(term))) > 2))
                 yield pa.RecordBatch.from_arrays([terms], names=["terms"])
 
     return build
@@ -155,20 +155,28 @@ def _gram_product(weight: np.ndarray, basis: np.ndarray):
     return multiply
 
 
-def latent_space(passages: DataFrame, weight: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
+def latent_space(
+    passages: DataFrame, items: list[np.ndarray], weight: np.ndarray, rank: int, rounds: int = 2
+) -> np.ndarray:
     """Leading right singular vectors of the passages (rows: terms), by subspace iteration.
 
-    The driver holds one number for each term and dimension; passages stay where they are.
+    The benchmark's own items count as passages too, so that the space shows them before any
+    document does. The driver holds one number for each term and dimension; passages stay where they are.
     """
     width = min(rank, len(weight))
     basis = np.linalg.qr(np.random.default_rng(11).standard_normal((len(weight), width)))[0]
     names = [f"v{k}" for k in range(width)]
+    telling = [terms[weight[terms] > 0] for terms in items]
+    own = pa.array([terms for terms in telling if len(terms)], pa.list_(pa.int32()))
+    own = pa.RecordBatch.from_arrays([own], names=["terms"])
     schema = ", ".join(["term long", *[f"{name} double" for name in names]])
     for _ in range(rounds):
         parts = passages.mapInArrow(_gram_product(weight, basis), schema)
         rows = parts.groupBy("term").agg(*[F.sum(name).alias(name) for name in names]).toPandas()
         product = np.zeros_like(basis)
-        product[rows["term"].to_numpy(np.int64)] = rows[names].to_numpy()
+        for part in _gram_product(weight, basis)(iter([own])):
+            product[part.column(0).to_numpy()] = np.stack([c.to_numpy() for c in part.columns[1:]], axis=1)
+        product[rows["term"].to_numpy(np.int64)] += rows[names].to_numpy()
         values, turn = np.linalg.eigh(basis.T @ product)
         basis = np.linalg.qr(product @ turn[:, ::-1])[0]
     return basis
@@ -308,7 +316,7 @@ def _leaks_of(docs, rows, id_col, text_col, item_col, item_type, answers, rules)
     items.weight = np.where(common, 0.0, np.log((total + 1) / (frequency + 1)) + 1)
 
     passages = stored(texts.mapInArrow(_sparse_passages(items), "terms array<int>"), "passages")
-    items.space = latent_space(passages, items.weight, rules.rank)
+    items.space = latent_space(passages, items.words, items.weight, rules.rank)
     vectors = np.array([(items.space[w] * items.weight[w][:, None]).sum(axis=0) for w in items.words])
     full = [np.linalg.norm(np.bincount(w, items.weight[w])) for w in items.words]
     items.known = np.minimum(np.linalg.norm(vectors, axis=1) / np.maximum(full, 1e-9), 1)
