@@ -14,10 +14,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from cardaudit.llm.storage import stored
-from cardaudit.llm.words import rows_of, slices, words
+from cardaudit.llm.words import Words, rows_of, slices, words
 
 _BLOCK = 16  # words; a passage is two blocks in a row
 _ITEMS_AT_ONCE = 10_000  # benchmark items that go to every task together
@@ -60,14 +61,19 @@ class _Items:
         return np.where(self.terms[at] == value, at, -1)
 
 
+def _words(column: pa.Array) -> Words:
+    """Words in lower case, letters with accents included."""
+    return words(pc.utf8_lower(column))
+
+
 def _read_items(rows: list, answers: bool) -> _Items:
     texts = pa.array([row.text for row in rows], pa.string())
-    found = words(texts, lower=True)
+    found = _words(texts)
     terms = np.unique(found.hash)
     bounds = rows_of(found.row, len(rows))
     own = [np.searchsorted(terms, found.hash[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
     if answers:
-        reply = words(pa.array([row.answer for row in rows], pa.string()), lower=True)
+        reply = _words(pa.array([row.answer for row in rows], pa.string()))
         cut = rows_of(reply.row, len(rows))
         items = _Items([row.id for row in rows], terms, own, [])
         items.answers = [items.place(reply.hash[a:b]) for a, b in zip(cut[:-1], cut[1:])]
@@ -83,7 +89,7 @@ def _document_frequency(items: _Items):
         for batch in batches:
             docs += len(batch)
             for first, last in slices(batch.column(0)):
-                found = words(batch.column(0).slice(first, last - first), lower=True)
+                found = _words(batch.column(0).slice(first, last - first))
                 place = items.place(found.hash)
                 known = place >= 0
                 pairs = np.unique(found.row[known] * len(total) + place[known])
@@ -98,7 +104,7 @@ def _document_frequency(items: _Items):
 
 def _blocks(items: _Items, column: pa.Array):
     """Words, their informative terms, and the block of 16 words in which each of these lies."""
-    found = words(column, lower=True)
+    found = _words(column)
     place = items.place(found.hash)
     at = np.flatnonzero((place >= 0) & (items.weight[place] > 0))
     begins = rows_of(found.row, len(column))
