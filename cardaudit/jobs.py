@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardaudit.operators.summary import report_summary
+from cardaudit.operators.transforms import union_exports
 from cardaudit.plans import arrivals as AR
 from cardaudit.plans import calls as C
+from cardaudit.plans import followup as FU
 from cardaudit.plans import profiles as P
 from cardaudit.plans import sms as S
 from cardaudit.plans import statuses as ST
@@ -253,6 +255,55 @@ def status_control(spark: SparkSession, root: str, output_root: str | None = Non
     return report_summary(saved)
 
 
+# ------------------------------------------------------------------ follow-up
+
+
+def call_totals_check(spark: SparkSession, root: str) -> DataFrame:
+    return FU.call_totals_check(tables.call_log(spark, root))
+
+
+def callback_latency_by_operator(spark: SparkSession, root: str) -> DataFrame:
+    return FU.callback_latency_by_operator(*C.load(spark, root))
+
+
+def missing_first_call_review(spark: SparkSession, root: str) -> DataFrame:
+    return FU.missing_first_call_review(tables.block_ops(spark, root), tables.call_log(spark, root))
+
+
+def first_call_exception_register(spark: SparkSession, root: str) -> DataFrame:
+    return FU.first_call_exception_register(tables.block_ops(spark, root), tables.call_log(spark, root))
+
+
+def sms_due_evidence(spark: SparkSession, root: str) -> DataFrame:
+    return FU.sms_due_evidence(*S.load(spark, root))
+
+
+def card_block_latency(spark: SparkSession, root: str) -> DataFrame:
+    return FU.card_block_latency(prepare_crm(spark, root), warm_card_transaction_ids(spark, root))
+
+
+def crm_user_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    current, crm = ST.load(spark, root)
+    sms, due = S.load(spark, root)
+    return FU.crm_user_scorecard(
+        crm, due, S.sms_not_sent(sms, due), ST.status_mismatches(current, crm), ST.crm_only(current, crm)
+    )
+
+
+def client_case_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Timeline of every client with a missing call, callback or SMS or a late handling."""
+    blocks, calls = C.load(spark, root)
+    reports = [
+        C.missing_first_calls(blocks, calls), C.missing_callbacks(blocks, calls), C.sla_breaches(blocks),
+        S.sms_not_sent(*S.load(spark, root)),
+    ]
+    return FU.client_case_timeline(
+        union_exports([report.select("phone") for report in reports]), blocks, calls,
+        tables.sms_log(spark, root), tables.crm_events(spark, root), tables.card_status_log(spark, root),
+        warm_card_transaction_ids(spark, root),
+    )
+
+
 # ------------------------------------------------------------------ profiles
 
 

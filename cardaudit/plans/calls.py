@@ -6,6 +6,8 @@ telephony report (one row per call attempt). All reports share one preparation o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,10 +57,12 @@ BLOCK_COLUMNS = [
 # ---------------------------------------------------------------- preparation
 
 
-def prepare_blocks(block_ops: DataFrame, cfg: CallConfig = DEFAULT) -> DataFrame:
+def prepare_blocks(
+    block_ops: DataFrame, cfg: CallConfig = DEFAULT, also: Sequence[str] = ()
+) -> DataFrame:
     """Key both phone columns and default a missing end of handling.
 
-    A null ``closed_at`` becomes 00:00 of the day after first handling (not +24 hours), and
+    ``also`` names columns of the export to keep as they are. A null ``closed_at`` becomes 00:00 of the day after first handling (not +24 hours), and
     stays null when the block was never handled. Everything else passes unchanged.
     """
     return block_ops.select(
@@ -75,6 +79,7 @@ def prepare_blocks(block_ops: DataFrame, cfg: CallConfig = DEFAULT) -> DataFrame
         "amount",
         "merchant",
         "channel",
+        *also,
     )
 
 

@@ -2,13 +2,16 @@
 
 Each file states what one report returns as a direct, unoptimised statement (correlated
 ``EXISTS`` over all pairs, window functions over whole histories). Tests run the statement and
-the Spark plan on the same tables and compare the rows.
+the Spark plan on the same tables and compare the rows. A first line ``-- Uses: a, b`` makes the
+results of other reports available to a statement under their names.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+_USES = "-- Uses: "
+
 
 def names() -> list[str]:
     """Names of the reports that have a reference statement."""
@@ -21,4 +24,10 @@ def names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The reference statement of one report."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    first = text.partition("\n")[0]
+    if not first.startswith(_USES):
+        return text
+    used = first.removeprefix(_USES).split(", ")
+    parts = ",\n".join(f"{other} AS (\n{reference_sql(other)}\n)" for other in used)
+    return f"WITH {parts}\nSELECT * FROM (\n{text}\n)"
