@@ -25,7 +25,7 @@ def _jobs() -> dict:
     return {
         name: fn
         for name, fn in vars(jobs).items()
-        if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
+        if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and "root" in inspect.signature(fn).parameters
     }
 
 

@@ -10,6 +10,7 @@ run folder below ``output_root`` or, by default, below the cluster's shared chec
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardaudit.operators.summary import report_summary
 from cardaudit.operators.transforms import union_exports
@@ -19,9 +20,10 @@ from cardaudit.plans import followup as FU
 from cardaudit.plans import profiles as P
 from cardaudit.plans import sms as S
 from cardaudit.plans import statuses as ST
-from cardaudit.session import work_dir, work_root
+from cardaudit.session import fresh_dir, work_dir, work_root
 from cardaudit.sources import tables
 from cardaudit.sources.delimited import write_delimited
+from cardaudit.sources.landing import land_exports
 from cardaudit.sources.reports import mark_complete, new_run_id, run_dir, write_reports
 
 # ------------------------------------------------------------------ call control
@@ -255,6 +257,26 @@ def status_control(spark: SparkSession, root: str, output_root: str | None = Non
     return report_summary(saved)
 
 
+# ------------------------------------------------------------------ whole job from export files
+
+
+def controls_from_exports(
+    spark: SparkSession, files: dict[str, list[str] | str], output_root: str | None = None
+) -> DataFrame:
+    """Land all five kinds of export file, run the three controls on them and return all verdicts.
+
+    ``files`` maps each table's name to its export files (see :func:`land_exports`). The tables go to
+    a new work folder, the reports below ``output_root`` by control.
+    """
+    root = land_exports(spark, files, fresh_dir(spark, "landed"))
+    verdicts = []
+    for control in (call_control, sms_control, status_control):
+        name = control.__name__
+        out = f"{output_root.rstrip('/')}/{name}" if output_root else None
+        verdicts.append(control(spark, root, out).select(F.lit(name).alias("control"), "*"))
+    return union_exports(verdicts)
+
+
 # ------------------------------------------------------------------ follow-up
 
 

@@ -91,6 +91,13 @@ SMS_EXPORT_HEADER = ("Дата создания", "Телефон", "Текст"
 SMS_EXPORT_NAMES = ("created", "phone", "text", "delivery")
 SMS_EXPORT = _struct(*[(h, _S) for h in SMS_EXPORT_HEADER])
 
+# The same for the card system's status exports.
+STATUS_EXPORT_HEADER = (
+    "Сервис", "PAN", "Дата изменения", "Старое значение статуса", "Новое значение статуса", "Комментарий",
+)
+STATUS_EXPORT_NAMES = ("service", "pan", "changed_at", "old_status", "new_status", "comment")
+STATUS_EXPORT = _struct(*[(h, _S) for h in STATUS_EXPORT_HEADER])
+
 
 # Workbook layouts of the three Excel exports: the header row (0-based), and for each of our
 # columns the header text the export shows at the picked position.
