@@ -52,6 +52,11 @@ def semi_join(
     return left.join(slim, _key_condition(keys, renamed, null_safe), "left_semi")
 
 
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that more than one row has."""
+    return df.groupBy(key).agg(F.count("*").alias("__n")).where("__n > 1").select(key)
+
+
 def match_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner equi-join on one key, which appears once; nulls never match, repeats multiply."""
     return left.join(right, on=key, how="inner")

@@ -7,6 +7,8 @@ telephony report (one row per call attempt). All reports share one preparation o
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from cardaudit.functions import (
     whole_seconds_between,
 )
 from cardaudit.operators.intervals import clock_windows, earliest_point_within, interval_pairs
-from cardaudit.operators.joins import anti_join
+from cardaudit.operators.joins import anti_join, repeated_keys, semi_join
 from cardaudit.operators.transforms import (
     drop_trailer,
     filter_conditions,
@@ -270,32 +272,28 @@ def callback_first_calls(
 
     One row per promise row (repeats kept) with ``first_call_at`` (null when no call
     satisfies the promise) and ``clock_distance`` in clock minutes from the promised time.
-    Equal promise rows get the same answer, so they are answered once and matched back on the
-    whole row.
+    The answer follows from the phone, the promised time and the handling times alone, so promise rows
+    that agree in these are answered once.
     """
     promises = callback_promises(blocks, cfg).where(
         F.col("promised_hour").isNotNull() & F.col("promised_minute").isNotNull()
     )
-    cols = list(promises.columns)
-    windows = _callback_windows(promises, cfg)
+    asked = ["phone", "promised_hour", "promised_minute", "first_handled_at", "closed_at"]
     first = earliest_point_within(
-        windows,
+        _callback_windows(promises.select(*asked).distinct(), cfg),
         _call_points(calls, ["phone"]),
         keys=["phone"],
         lo="window_lo",
         hi="window_hi",
         point_at="started_at",
-        by=cols,
+        by=asked,
         out="first_call_at",
         bucket_minutes=cfg.bucket_minutes,
     )
-    answer = first.select(*[F.col(c).alias(f"__a_{c}") for c in cols], "first_call_at")
-    same_row = [F.col(c).eqNullSafe(F.col(f"__a_{c}")) for c in cols]
-    cond = same_row[0]
-    for c in same_row[1:]:
-        cond = cond & c
-    return promises.join(answer, cond, "left").select(
-        *cols,
+    answer = first.select(*[F.col(c).alias(f"__a_{c}") for c in asked], "first_call_at")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__a_{c}")) for c in asked])
+    return promises.join(answer, same, "left").select(
+        *promises.columns,
         "first_call_at",
         clock_distance("first_call_at", "promised_hour", "promised_minute").alias("clock_distance"),
     )
@@ -439,10 +437,13 @@ def block_time_anomalies(block_ops: DataFrame) -> DataFrame:
 
 
 def repeated_operation_ids(block_ops: DataFrame, cfg: CallConfig = DEFAULT) -> DataFrame:
-    """Operation numbers carried by more than one block row."""
+    """Operation numbers carried by more than one block row.
+
+    Whole rows are shuffled only for the numbers that repeat.
+    """
     whole_row = F.struct(*[F.col(c) for c in block_ops.columns])
     return (
-        block_ops.groupBy("op_id")
+        semi_join(block_ops, repeated_keys(block_ops, "op_id"), ["op_id"]).groupBy("op_id")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct(whole_row).alias("n_distinct_rows"),

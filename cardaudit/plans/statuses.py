@@ -18,7 +18,7 @@ from cardaudit.functions import (
     trailing_id,
     try_parse_timestamp,
 )
-from cardaudit.operators.joins import anti_join, match_on_key
+from cardaudit.operators.joins import anti_join, match_on_key, repeated_keys, semi_join
 from cardaudit.operators.transforms import (
     assign_where,
     filter_value,
@@ -179,10 +179,14 @@ def invalid_status_keys(current: DataFrame, cfg: StatusConfig = DEFAULT) -> Data
 
 
 def repeated_crm_transactions(crm_events: DataFrame) -> DataFrame:
-    """Transaction ids carried by more than one CRM row."""
+    """Transaction ids carried by more than one CRM row.
+
+    Whole rows are shuffled only for the ids that repeat.
+    """
     whole_row = F.struct(*[F.col(c) for c in crm_events.columns])
+    named = crm_events.where(F.col("utrnno").isNotNull())
     return (
-        crm_events.where(F.col("utrnno").isNotNull())
+        semi_join(named, repeated_keys(named, "utrnno"), ["utrnno"])
         .groupBy("utrnno")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
