@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from cardaudit.llm.candidate_groups import in_blocks
 from cardaudit.llm.components import connected_components
 from cardaudit.llm.storage import stored
 from cardaudit.llm.words import mix, rows_of, shingles, slices, words
@@ -280,25 +281,7 @@ def _links(sets: DataFrame, nodes: DataFrame, texts: DataFrame, k: int, percent:
         "chunk-members",
     )
     # Near copies share many chunks; one chunk stands for all that have the same members.
-    groups = (
-        members.groupBy("key")
-        .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who"), F.min("node").alias("least"))
-        .groupBy("n", "who", "least").agg(F.min("key").alias("key"))
-        .select("key", F.ceil(F.col("n") / _BLOCK).cast("long").alias("blocks"))
-    )
-    block = F.expr("pmod(xxhash64(node), blocks)")
-    partners = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.expr("filter(sequence(0, blocks - 1), x -> x <> block)")
-    )
-    compared = stored(
-        members.join(groups, "key").withColumn("block", block)
-        .withColumn("partner", F.explode(partners))
-        .select(
-            "key", "node", F.least("block", "partner").alias("low"),
-            F.greatest("block", "partner").alias("high"),
-        ),
-        "compared",
-    )
+    compared = stored(in_blocks(members, _BLOCK), "compared")
 
     def proposed(rows: DataFrame, every: bool) -> DataFrame:
         rows = rows.join(nodes.drop("text_key"), "node")

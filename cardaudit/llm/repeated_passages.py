@@ -16,11 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from cardaudit.llm.candidate_groups import in_blocks
 from cardaudit.llm.components import connected_components
 from cardaudit.llm.storage import stored
 from cardaudit.llm.words import mix, slices, words
 
 _REACH = 6  # words on each side among which a paragraph's last word has the smallest hash
+_BLOCK = 2048  # paragraphs of one band that a task compares at a time
 
 
 def bands_for(similarity: float, recall: float) -> int:
@@ -108,7 +110,7 @@ def repeated_passages(
         ),
         "paragraphs",
     )
-    clusters = connected_components(_similar(paragraphs, similarity), "a", "b")
+    clusters = _clusters(paragraphs, similarity)
     places = (
         paragraphs.select("id", "first_word", "n_words", "paragraph")
         .join(clusters.withColumnRenamed("node", "paragraph"), "paragraph", "left")
@@ -134,21 +136,72 @@ def repeated_passages(
     )
 
 
-def _similar(paragraphs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of different paragraphs that are similar enough, from those with a MinHash in common."""
-    # A band's paragraphs are compared with its smallest and its largest, not with one another.
-    band = Window.partitionBy("band")
-    banded = paragraphs.select(F.explode("bands").alias("band"), "paragraph")
-    banded = banded.withColumn("low", F.min("paragraph").over(band)).withColumn("high", F.max("paragraph").over(band))
-    pairs = banded.where("low < high").select("paragraph", F.explode(F.array("low", "high")).alias("other"))
-    pairs = pairs.where("paragraph <> other")
-    pairs = stored(
-        pairs.select(F.least("paragraph", "other").alias("a"), F.greatest("paragraph", "other").alias("b")).distinct(),
-        "paragraph-pairs",
+def _clusters(paragraphs: DataFrame, similarity: float) -> DataFrame:
+    """``(node, component)`` of the paragraphs that similar ones with a MinHash in common connect."""
+    band = Window.partitionBy("key")
+    members = stored(
+        paragraphs.select(F.explode("bands").alias("key"), F.col("paragraph").alias("node"))
+        .withColumn("low", F.min("node").over(band)).withColumn("high", F.max("node").over(band))
+        .where("low < high").distinct(),
+        "band-members",
     )
-    used = pairs.select(F.explode(F.array("a", "b")).alias("paragraph")).distinct()
+    used = members.select(F.col("node").alias("paragraph")).distinct()
     texts = paragraphs.select("paragraph", "shingles").join(used, "paragraph", "left_semi").dropDuplicates(["paragraph"])
     texts = stored(texts, "paragraph-shingles")
+
+    # Most bands hold copies of one passage, which the smallest and the largest of them connect.
+    links = stored(_linked_to_ends(members, texts, similarity), "paragraph-links")
+    parts = connected_components(links, "a", "b")
+    apart = (
+        members.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
+        .withColumn("n", F.count("*").over(band))
+        .withColumn("least", F.min("part").over(band)).withColumn("most", F.max("part").over(band))
+        .where("n > 3 and least < most").select("key", "node", "part")
+    )
+    apart = stored(apart, "bands-in-parts")
+    rest = (
+        in_blocks(apart.select("key", "node"), _BLOCK)
+        .join(apart.select("node", "part").distinct(), "node")
+        .join(texts.withColumnRenamed("paragraph", "node"), "node")
+        .groupBy("key", "low", "high").applyInArrow(_joining_links(similarity), "a long, b long")
+    )
+    rest = stored(rest.distinct(), "paragraph-links")
+    return parts if rest.isEmpty() else connected_components(links.union(rest), "a", "b")
+
+
+def _linked_to_ends(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Similar pairs of a band's paragraphs and its smallest or largest one."""
+    pairs = members.select("node", F.explode(F.array("low", "high")).alias("end")).where("node <> end")
+    pairs = pairs.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
     both = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b")
     common = F.size(F.array_intersect("one", "other"))
     return both.where(common >= similarity * F.size(F.array_union("one", "other"))).select("a", "b")
+
+
+def _joining_links(similarity: float):
+    """Similar pairs that connect a group's parts, as few as are needed."""
+
+    def joining(group: pa.Table) -> pa.Table:
+        node, n = group["node"].to_numpy(), len(group)
+        part = np.unique(group["part"].to_numpy(), return_inverse=True)[1]
+        sets = group["shingles"].combine_chunks()
+        owner = np.repeat(np.arange(n), sets.value_lengths().to_numpy())
+        value = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+        value, owner = np.divmod(np.unique(value * n + owner), n)
+        size = np.bincount(owner, minlength=n)
+        holders = np.split(owner, np.flatnonzero(np.diff(value)) + 1)
+        own = np.split(value[np.argsort(owner, kind="stable")], np.cumsum(size)[:-1])
+        a, b = [], []
+        for i in range(n):
+            if (part == part[i]).all():
+                break
+            common = np.bincount(np.concatenate([holders[v] for v in own[i]]), minlength=n)
+            near = common >= similarity * (size + size[i] - common)
+            found = np.flatnonzero(near & (part != part[i]))
+            reached, first = np.unique(part[found], return_index=True)
+            a.extend([node[i]] * len(first))
+            b.extend(node[found[first]])
+            part[np.isin(part, reached)] = part[i]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return joining

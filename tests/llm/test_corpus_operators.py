@@ -99,3 +99,29 @@ def test_shared_passages_are_found_inside_lines(spark):
     rows = repeated_passages.repeated_passages(docs).collect()
     assert {(row.doc_id, row.first_id, row.removable) for row in rows} == {(n, 0, n > 0) for n in range(4)}
     assert all(80 <= row.first_word and row.first_word + row.n_words <= 140 for row in rows)
+
+
+@pytest.mark.parametrize("block", [4, 2048])
+def test_similar_paragraphs_of_a_band_lose_no_link(spark, monkeypatch, block):
+    monkeypatch.setattr(repeated_passages, "_BLOCK", block)
+    rng = random.Random(8)
+    sets = []
+    for _ in range(12):
+        base = rng.sample(range(1000), 12)
+        sets += [[rng.randrange(1000) if rng.random() < 0.05 else v for v in base] + base[:1] for _ in range(rng.randrange(1, 5))]
+    rng.shuffle(sets)
+    rows = [(n, [n % 2, 7], own) for n, own in enumerate(sets)] * 2
+    paragraphs = spark.createDataFrame(rows, "paragraph long, bands array<long>, shingles array<int>")
+    found = {row.node: row.component for row in repeated_passages._clusters(paragraphs, 0.8).collect()}
+    group = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        one, other = set(sets[a]), set(sets[b])
+        if len(one & other) >= 0.8 * len(one | other):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert found and found == {n: g for n, g in enumerate(group) if n != g}
+
+
+def test_no_passages_in_an_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert repeated_passages.repeated_passages(docs).count() == 0
