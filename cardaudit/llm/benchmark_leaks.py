@@ -9,6 +9,7 @@ it holds less than nearly all, the item's answer must be there too.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,7 +29,9 @@ _ITEMS_AT_ONCE = 10_000  # benchmark items that go to every task together
 class LeakRules:
     """When a passage counts as a benchmark item.
 
-    ``common`` is the share of documents from which a term says nothing; ``cosine`` the least
+    ``common`` is the share of documents from which a term says nothing, unless it is among the
+    ``telling`` rarest terms of an item (a quarter of its terms if that is more), so that an item of
+    everyday words or one that stands in many documents can be found; ``cosine`` is the least
     similarity of a candidate; ``copied`` the share of an item's words that, found in order, is
     proof by itself, and ``reworded`` the share that is proof together with ``answered`` of the
     answer's words.
@@ -36,6 +39,7 @@ class LeakRules:
 
     rank: int = 256
     common: float = 0.005
+    telling: int = 8
     cosine: float = 0.35
     copied: float = 0.75
     reworded: float = 0.5
@@ -212,19 +216,26 @@ def _search(items: _Items, rules: LeakRules):
         for terms, w in zip(telling, items.words)
     ]
 
+    spots: list[dict[int, list[int]]] = [{} for _ in items.words]
+    for own, at in zip(items.words, spots):
+        for i, word in enumerate(own.tolist()):
+            if items.weight[word] > 0:
+                at.setdefault(word, []).append(i)
+
     def check(item: int, place: np.ndarray, low: int, high: int, begin: int, end: int):
         """Share of the item found where its informative words line up with the passage."""
         own = items.words[item]
         near = place[begin:end]
-        spots = {int(word): i for i, word in reversed(list(enumerate(own)))}
-        shifts = [
-            i + begin - spots[int(word)] for i, word in enumerate(near)
-            if word >= 0 and items.weight[word] > 0 and int(word) in spots
-        ]
+        shifts = sorted(
+            i + begin - spot for i, word in enumerate(near.tolist()) for spot in spots[item].get(word, ())
+        )
         if not shifts:
             return None
         slack = len(own) // 8 + 3
-        start = max(low, int(np.median(shifts)) - slack)
+        # Frequent words also match elsewhere; the item begins where most matches agree.
+        ends = [bisect_right(shifts, shift + slack) for shift in shifts]
+        first = max(range(len(shifts)), key=lambda i: ends[i] - i)
+        start = max(low, shifts[(first + ends[first]) // 2] - slack)
         span = place[start : min(high, start + len(own) + 2 * slack)]
         share = common_subsequence(own, span) / len(own)
         if share < rules.reworded:
@@ -317,8 +328,9 @@ def _leaks_of(docs, rows, id_col, text_col, item_col, item_type, answers, rules)
     counts = {row.term: row.n for row in counts.groupBy("term").agg(F.sum("n").alias("n")).collect()}
     total = max(counts.pop(-1, 0), 1)
     frequency = np.array([counts.get(k, 0) for k in range(len(items.terms))])
-    # A small corpus says little about what is common, so a term needs some documents to be so.
-    common = frequency > max(rules.common * total, 20)
+    common = frequency > rules.common * total
+    for own in map(np.unique, items.words):
+        common[own[np.argsort(frequency[own], kind="stable")][: max(rules.telling, len(own) // 4)]] = False
     items.weight = np.where(common, 0.0, np.log((total + 1) / (frequency + 1)) + 1)
 
     passages = stored(texts.mapInArrow(_sparse_passages(items), "terms array<int>"), "passages")

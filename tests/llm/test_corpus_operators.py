@@ -90,6 +90,19 @@ def test_leaks_are_found_also_reworded(spark, texts):
     assert benchmark_leaks.leaked_items(docs, nothing).count() == 0
 
 
+def test_leaks_in_many_documents_and_of_everyday_words_are_found(spark):
+    rng = random.Random(12)
+    everyday = WORDS[:40]
+    copied, plain = rng.sample(WORDS[40:], 30), rng.choices(everyday, k=30)
+    lone = lambda: rng.choices(everyday, k=40)
+    texts = [lone() + copied + lone() for _ in range(100)] + [lone() + plain + lone() for _ in range(5)]
+    texts += [lone() + lone() for _ in range(195)]
+    docs = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(0, " ".join(copied)), (1, " ".join(plain))], "item_id long, text string")
+    found = {(row.doc_id, row.item_id) for row in benchmark_leaks.leaked_items(docs, bench).where("found_share = 1").collect()}
+    assert found == {(n, int(n >= 100)) for n in range(105)}
+
+
 def test_shared_passages_are_found_inside_lines(spark):
     rng = random.Random(6)
     passage = " ".join(rng.choices(WORDS, k=60))
