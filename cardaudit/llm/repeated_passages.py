@@ -4,7 +4,9 @@ Documents are cut into short paragraphs where the words themselves say so: after
 hash is the smallest within a few words on both sides. A passage is therefore cut alike wherever it
 stands, also in the middle of a line. Paragraphs meet where one of their MinHashes is equal, exact
 Jaccard similarity of their word shingles decides, and components of similar paragraphs are the
-clusters. Neighbouring repeated paragraphs of a document make one passage.
+clusters. Neighbouring repeated paragraphs of a document make one passage, which then grows word by
+word on both sides as far as another document with the same paragraph goes on alike, past a few
+changed words too.
 """
 
 from __future__ import annotations
@@ -14,14 +16,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
 from cardaudit.llm.candidate_groups import in_blocks
 from cardaudit.llm.components import connected_components
 from cardaudit.llm.storage import stored
-from cardaudit.llm.words import mix, slices, words
+from cardaudit.llm.words import mix, rows_of, slices, words
 
-_REACH = 6  # words on each side among which a paragraph's last word has the smallest hash
+_REACH = 5  # words on each side among which a paragraph's last word has the smallest hash
+_CONTEXT = 40  # words on each side of repeated paragraphs into which a passage can grow
+_CHANGED = 3  # words in a row that may differ within a passage
 _BLOCK = 2048  # paragraphs of one band that a task compares at a time
 
 
@@ -89,6 +94,70 @@ def _paragraphs(k: int, bands: int):
     return cut
 
 
+def _contexts(k: int):
+    """Shingles around repeated paragraphs, with keys that only members of one cluster share.
+
+    ``step`` is the distance from the paragraph of the farthest word in the shingle.
+    """
+    steps = np.arange(1, _CONTEXT + 1)
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in slices(batch.column(1)):
+                part = batch.slice(first, last - first)
+                found = words(part.column(1), lower=True)
+                shingle = np.zeros(max(len(found.hash) - k + 1, 0), np.uint64)
+                if not len(shingle):
+                    continue
+                for i in range(k):
+                    shingle = mix(shingle + found.hash[i : i + len(shingle)] + np.uint64(i + 1))
+                bounds = rows_of(found.row, len(part))
+                row = np.repeat(np.arange(len(part)), part.column(2).value_lengths().to_numpy())
+                edges = part.column(2).flatten()
+                cluster, at, after, free = (
+                    pc.struct_field(edges, name).to_numpy(zero_copy_only=False) for name in ("cluster", "at", "after", "free")
+                )
+                begin = np.where(after[:, None], at[:, None] + steps - k, at[:, None] - steps)
+                edge, step = np.nonzero((begin >= 0) & (begin + k <= np.diff(bounds)[row][:, None]))
+                side = mix(cluster.view(np.uint64) + after.astype(np.uint64))
+                key = mix(shingle[bounds[row[edge]] + begin[edge, step]] ^ side[edge])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(key.view(np.int64)), part.column(0).take(pa.array(row[edge])), pa.array(at[edge]),
+                        pa.array(after[edge]), pa.array(free[edge]), pa.array(steps[step].astype(np.int32)),
+                    ],
+                    names=["key", "id", "at", "after", "free", "step"],
+                )
+
+    return near
+
+
+def _growth(rows: DataFrame, places: DataFrame, k: int) -> DataFrame:
+    """How many words beyond the edge ``at`` of its repeated paragraphs a document shares."""
+    edges = places.select(
+        "id", "cluster",
+        F.inline(F.expr(
+            "array(named_struct('at', first_word, 'after', false, 'free', opens), "
+            "named_struct('at', first_word + n_words, 'after', true, 'free', closes))"
+        )),
+    )
+    # Where a cluster's paragraphs all have repeated neighbours, nothing can grow.
+    free = edges.where("free").select("cluster", "after").distinct()
+    edges = edges.join(free, ["cluster", "after"], "left_semi")
+    edges = edges.groupBy("id").agg(F.collect_list(F.struct("cluster", "at", "after", "free")).alias("edges"))
+    near = rows.join(edges, "id").select("id", "text", "edges").mapInArrow(
+        _contexts(k),
+        f"key long, id {rows.schema['id'].dataType.simpleString()}, at long, after boolean, free boolean, step int",
+    )
+    shared = near.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
+    reach = f"aggregate(steps, 0, (reach, step) -> if(step - {k} <= reach + {_CHANGED}, step, reach))"
+    return (
+        near.where("free").join(shared.select("key"), "key").groupBy("id", "at", "after")
+        .agg(F.sort_array(F.collect_set("step")).alias("steps"))
+        .select("id", "at", "after", F.expr(reach).alias("grown"))
+    )
+
+
 def repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
     similarity: float = 0.8, recall: float = 0.99, least_words: int = 20,
@@ -96,9 +165,9 @@ def repeated_passages(
     """One row for each passage of a document that another document has too.
 
     ``first_word`` and ``n_words`` say where it stands, ``first_id`` is the smallest id of a document
-    with its first paragraph and ``removable`` tells whether that is another document. Passages whose
-    repeated paragraphs have fewer than ``least_words`` words together are left out, and so are
-    texts without words and rows without an id.
+    with its first repeated paragraph and ``removable`` tells whether that is another document.
+    Passages of fewer than ``least_words`` words are left out, and so are texts without words and
+    rows without an id.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     bands = bands_for(similarity, recall)
@@ -119,14 +188,35 @@ def repeated_passages(
     shared = places.groupBy("cluster").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
     shared = shared.where("first_id <> last_id").select("cluster", "first_id")
     order = Window.partitionBy("id").orderBy("first_word")
-    return (
+    end = F.expr("first_word + n_words")
+    places = stored(
         places.join(shared, "cluster")
-        .withColumn("opens", F.coalesce(F.col("first_word") > F.lag(F.expr("first_word + n_words")).over(order), F.lit(True)))
-        .withColumn("passage", F.sum(F.col("opens").cast("int")).over(order))
+        .withColumn("opens", F.coalesce(F.col("first_word") > F.lag(end).over(order), F.lit(True)))
+        .withColumn("closes", F.coalesce(F.lead("first_word").over(order) > end, F.lit(True))),
+        "repeated-paragraphs",
+    )
+    runs = (
+        places.withColumn("run", F.sum(F.col("opens").cast("int")).over(order))
+        .groupBy("id", "run")
+        .agg(F.min("first_word").alias("low"), F.max(end).alias("high"), F.min_by("first_id", "first_word").alias("first_id"))
+    )
+    growth = stored(_growth(rows, places, shingle_words), "growth")
+    before = growth.where("not after").select("id", F.col("at").alias("low"), F.col("grown").alias("before"))
+    behind = growth.where("after").select("id", F.col("at").alias("high"), F.col("grown").alias("behind"))
+    grown = runs.join(before, ["id", "low"], "left").join(behind, ["id", "high"], "left").select(
+        "id", "first_id", (F.col("low") - F.coalesce("before", F.lit(0))).alias("low"),
+        (F.col("high") + F.coalesce("behind", F.lit(0))).alias("high"),
+    )
+    # Passages that have grown together are one.
+    order = Window.partitionBy("id").orderBy("low", "high")
+    reached = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        grown.withColumn("opens", F.coalesce(F.col("low") > reached, F.lit(True)).cast("int"))
+        .withColumn("passage", F.sum("opens").over(order))
         .groupBy("id", "passage")
         .agg(
-            F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words"),
-            F.min_by("first_id", "first_word").alias("first_id"),
+            F.min("low").alias("first_word"), (F.max("high") - F.min("low")).alias("n_words"),
+            F.min_by("first_id", "low").alias("first_id"),
         )
         .where(F.col("n_words") >= least_words)
         .select(

@@ -114,6 +114,21 @@ def test_shared_passages_are_found_inside_lines(spark):
     assert all(80 <= row.first_word and row.first_word + row.n_words <= 140 for row in rows)
 
 
+def test_passages_reach_from_end_to_end_past_changed_words(spark):
+    rng = random.Random(14)
+    lone = lambda: rng.choices([f"u{n}" for n in range(50_000)], k=40)
+    texts = []
+    for _ in range(40):
+        passage = rng.choices(WORDS, k=70)
+        changed = [*passage]
+        changed[rng.randrange(10, 60)] = "changed"
+        texts += [lone() + passage + lone(), lone() + changed + lone()]
+    docs = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id long, text string")
+    rows = repeated_passages.repeated_passages(docs).collect()
+    whole = [row for row in rows if (row.first_word, row.n_words) == (40, 70)]
+    assert len(rows) <= 80 and len(whole) >= 76
+
+
 @pytest.mark.parametrize("block", [4, 2048])
 def test_similar_paragraphs_of_a_band_lose_no_link(spark, monkeypatch, block):
     monkeypatch.setattr(repeated_passages, "_BLOCK", block)
