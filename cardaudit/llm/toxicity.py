@@ -44,10 +44,11 @@ class Lexicon:
     edited: np.ndarray = field(repr=False)
 
 
-def learn_terms(rows: pd.DataFrame, least: int = 5, most: int = 200, purity: float = 0.9) -> dict[str, float]:
+def learn_terms(rows: pd.DataFrame, least: int = 5, purity: float = 0.9) -> dict[str, float]:
     """Words and beginnings of at least four letters that mark toxic documents, with log odds.
 
-    A beginning must occur with several endings and is left out where it only repeats a word.
+    A beginning must occur with several endings. Words stay beside the beginnings that cover them, as
+    their misspellings can differ from both.
     """
     toxic, clean, endings = Counter(), Counter(), {}
     n = max(int(rows["label"].sum()), 1), max(int((rows["label"] == 0).sum()), 1)
@@ -71,24 +72,31 @@ def learn_terms(rows: pd.DataFrame, least: int = 5, most: int = 200, purity: flo
             continue
         found[term] = float(np.log(rate / max(other, 0.5 / n[1])))
     # A beginning that a shorter accepted one covers adds nothing.
-    short = {t for t in found if not any(f"{t[:k]}*" in found for k in range(4, len(t.rstrip("*"))))}
-    return dict(sorted(((t, found[t]) for t in short), key=lambda x: (-x[1], x[0]))[:most])
+    short = {t for t in found if t[-1] != "*" or not any(f"{t[:k]}*" in found for k in range(4, len(t) - 1))}
+    return dict(sorted(((t, found[t]) for t in short), key=lambda x: (-x[1], x[0])))
 
 
 def build_lexicon(weights: dict[str, float], edits: int = 1, least_length: int = 5) -> Lexicon:
-    """One automaton for all terms; terms of fewer than ``least_length`` letters allow no edit."""
+    """One automaton for all terms; terms of fewer than ``least_length`` letters allow no edit.
+
+    The last letter of a beginning must be right, or every word with a shorter beginning would match.
+    """
     terms = list(weights)
     children: list[dict[str, int]] = [{}]
+    closing: dict[tuple[int, str], int] = {}  # ends of beginnings, which only their last letter reaches
     final = [-1]
     whole = [False]
     for number, term in enumerate(terms):
         node = 0
-        for char in term.rstrip("*"):
+        for char in term[:-2] if term.endswith("*") else term:
             if char not in children[node]:
                 children[node][char] = len(children)
                 children.append({}), final.append(-1), whole.append(False)
             node = children[node][char]
-        final[node], whole[node] = number, term.endswith("*")
+        if term.endswith("*"):
+            closing[node, term[-2]] = node = len(children)
+            children.append({}), final.append(-1), whole.append(True)
+        final[node] = number
     alphabet = {char: i + 1 for i, char in enumerate(sorted({c for t in terms for c in t.rstrip("*")}))}
     symbols = [None, *alphabet]
 
@@ -109,7 +117,7 @@ def build_lexicon(weights: dict[str, float], edits: int = 1, least_length: int =
         best = (-1, edits + 1, False)
         for node, used in states:
             term = final[node]
-            if term < 0 or (used and (whole[node] or len(terms[term]) < least_length)):
+            if term < 0 or (used and len(terms[term].rstrip("*")) < least_length):
                 continue
             if used < best[1]:
                 best = (term, used, whole[node])
@@ -120,13 +128,18 @@ def build_lexicon(weights: dict[str, float], edits: int = 1, least_length: int =
     order = [frozenset(), start]
     table: list[list[int]] = []
     for number, states in enumerate(order):  # grows while it is read
-        if accepted(states)[2]:
+        if accepted(states)[1:] == (0, True):
             table.append([number] * len(symbols))  # whatever follows the beginning of a word
             continue
         row = []
         for symbol in symbols:
             reached = set()
             for node, used in states:
+                if whole[node]:
+                    reached.add((node, used))
+                    continue
+                if (node, symbol) in closing:
+                    reached.add((closing[node, symbol], used))
                 if symbol in children[node]:
                     reached.add((children[node][symbol], used))
                 if used < edits:
