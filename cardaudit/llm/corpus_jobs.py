@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cardaudit.llm import (
-    benchmark_leaks, main_text, parity_join, pieces, quality_rules, repeated_passages, shards,
+    benchmark_leaks, main_text, nearest, parity_join, pieces, quality_rules, repeated_passages, shards,
     subword_classifier, surrogates, toxicity,
 )
 from cardaudit.llm.sampling import labelled_texts
@@ -102,3 +102,9 @@ def piece_model(path: str | None = None) -> bytes:
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's three best piece segmentations, and whether the best decodes to its text."""
     return pieces.encoded_documents(_table(spark, folder, "documents"), piece_model())
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
