@@ -32,8 +32,6 @@ class CallConfig:
     operator_prefix_len: int = 4
     # Phones are compared on their last characters, so "+7…" and "8…" forms agree.
     phone_key_len: int = 10
-    # Width of the time buckets that split interval matching into bounded groups.
-    bucket_minutes: int = 60
 
 
 @dataclass(frozen=True)

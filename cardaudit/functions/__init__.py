@@ -20,12 +20,10 @@ from cardaudit.functions.text import (
 )
 from cardaudit.functions.times import (
     add_minutes,
-    bucket_start,
     clock_distance,
     default_next_midnight,
     is_bad_timestamp_text,
     micros_between,
-    minute_bucket,
     minutes_between,
     parse_timestamp,
     try_parse_timestamp,
@@ -34,7 +32,6 @@ from cardaudit.functions.times import (
 
 __all__ = [
     "add_minutes",
-    "bucket_start",
     "card_fragment",
     "complete_year",
     "clock_distance",
@@ -47,7 +44,6 @@ __all__ = [
     "is_valid_id",
     "merge_alternatives",
     "micros_between",
-    "minute_bucket",
     "minutes_between",
     "null_safe_parts",
     "parse_sms_time",

@@ -64,29 +64,6 @@ def clock_distance(ts: Column | str, hour: Column | str, minute: Column | str) -
     return F.abs((F.hour(t) - _c(hour)) * 60 + F.minute(t) - _c(minute))
 
 
-def minute_bucket(ts: Column | str, width_minutes: int) -> Column:
-    """Index of the ``width_minutes`` slice of the calendar that holds ``ts``.
-
-    Pure calendar arithmetic on the wall-clock value, so it is monotone in time and needs
-    no session time zone.
-    """
-    t = _c(ts)
-    minutes = (
-        F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long") * 1440
-        + F.hour(t) * 60
-        + F.minute(t)
-    )
-    return F.floor(minutes / F.lit(width_minutes)).cast("long")
-
-
-def bucket_start(bucket: Column | str, width_minutes: int) -> Column:
-    """First instant of a bucket made by :func:`minute_bucket`."""
-    b = _c(bucket)
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
-        mins=(b * width_minutes).cast("int")
-    )
-
-
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down."""
     return F.floor(micros_between(start, end) / F.lit(1_000_000)).cast("long")

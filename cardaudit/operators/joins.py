@@ -52,6 +52,21 @@ def semi_join(
     return left.join(slim, _key_condition(keys, renamed, null_safe), "left_semi")
 
 
+def possible_matches(left: DataFrame, right: DataFrame, keys: list[str], bits: int = 1 << 24) -> DataFrame:
+    """Left rows whose keys may occur on the right, found before any shuffle of ``left``.
+
+    The right side's keys are hashed into a bitmap of ``bits`` bits, whose 64-bit words are broadcast: at
+    most ``bits / 64`` rows, however large the tables are. No match is lost, as nulls equal nulls and key
+    columns have the same types on both sides; a few other rows pass, and more when the right
+    side has many keys.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(bits))
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    words = right.select(word.alias("__word"), bit.alias("__bit")).groupBy("__word").agg(F.bit_or("__bit").alias("__set"))
+    found = (word == F.col("__word")) & (F.col("__set").bitwiseAND(bit) != 0)
+    return left.join(F.broadcast(words), found, "left_semi")
+
+
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that more than one row has."""
     return df.groupBy(key).agg(F.count("*").alias("__n")).where("__n > 1").select(key)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from cardaudit.functions.keys import is_valid_id
 from cardaudit.functions.times import micros_between
-from cardaudit.operators.sizing import broadcast_if_small
-from cardaudit.session import work_root
+from cardaudit.operators.sizing import settled_if_small
 from cardaudit.session import work_root
 
 
@@ -101,10 +100,7 @@ def drop_trailer(
     broadcast when the file count is within ``max_files``, so the large side never shuffles;
     beyond that a regular keyed anti-join is used.
     """
-    last = df.groupBy(file_col).agg(F.max(row_col).alias("__last_row"))
-    work_root(df.sparkSession)  # makes sure that there is a checkpoint folder
-    last = last.checkpoint()
-    last = broadcast_if_small(last, max_files)
+    last = settled_if_small(df.groupBy(file_col).agg(F.max(row_col).alias("__last_row")), max_files)
     cond = (F.col(file_col).eqNullSafe(F.col("__last_file"))) & (
         F.col(row_col) == F.col("__last_row")
     )

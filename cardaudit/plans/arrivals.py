@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardaudit.functions import try_parse_timestamp
+from cardaudit.operators.sizing import settled_if_small
 
 
 def late_rows(df: DataFrame, file_col: str, time_col: str) -> DataFrame:
     """Rows of ``df`` whose week is earlier than their file's week, with both weeks.
 
     The file weeks come from an aggregate of one row per (file, week), so no file is gathered
-    in one task; the per-file pick runs over that small table.
+    in one task; the per-file pick runs over that small table, which is broadcast after a size check.
     """
     week = F.to_date(F.date_trunc("week", F.col(time_col)))
     weekly = df.where(F.col(time_col).isNotNull()).groupBy(file_col, week.alias("__week")).agg(
@@ -32,7 +33,7 @@ def late_rows(df: DataFrame, file_col: str, time_col: str) -> DataFrame:
     )
     rows = df.withColumn("row_week", week)
     return (
-        rows.join(file_weeks, on=file_col, how="inner")
+        rows.join(settled_if_small(file_weeks), on=file_col, how="inner")
         .where(F.col("row_week") < F.col("file_week"))
         .withColumn("weeks_late", (F.datediff("file_week", "row_week") / 7).cast("int"))
     )

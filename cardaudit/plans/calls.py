@@ -25,7 +25,9 @@ from cardaudit.functions import (
     strip_prefix,
     whole_seconds_between,
 )
-from cardaudit.operators.intervals import clock_windows, earliest_point_within, interval_pairs
+from cardaudit.operators.intervals import (
+    DAYS, clock_pieces, clock_points, earliest_point_within, first_points_near_clock, interval_pairs,
+)
 from cardaudit.operators.joins import anti_join, repeated_keys, semi_join
 from cardaudit.operators.transforms import (
     drop_trailer,
@@ -91,8 +93,12 @@ def prepare_calls(call_log: DataFrame, cfg: CallConfig = DEFAULT) -> DataFrame:
     The totals line goes first, per file, so that a later filter cannot expose another last
     line. The routed-number test reads the raw number; null phones stay.
     """
-    body = filter_prefix(drop_trailer(call_log), "phone", cfg.routed_prefix, exclude=True)
-    return body.select(
+    return direct_calls(drop_trailer(call_log), cfg)
+
+
+def direct_calls(lines: DataFrame, cfg: CallConfig = DEFAULT) -> DataFrame:
+    """:func:`prepare_calls` for lines that have lost their totals already."""
+    return filter_prefix(lines, "phone", cfg.routed_prefix, exclude=True).select(
         "source_file",
         "row_no",
         phone_key("phone", cfg.phone_key_len).alias("phone"),
@@ -141,17 +147,16 @@ def first_calls_per_operation(
         point_at="started_at",
         by=["op_id"],
         out="first_call_at",
-        bucket_minutes=cfg.bucket_minutes,
     )
 
 
 def _callback_windows(promises: DataFrame, cfg: CallConfig) -> DataFrame:
-    """Per-day windows in which a call would satisfy each promise (see :func:`clock_windows`).
+    """Clock times at which a call would satisfy each promise (see :func:`clock_pieces`).
 
     The call must fall between first handling and the (defaulted) closing time, within the
     tolerance of the promised clock minute.
     """
-    return clock_windows(
+    return clock_pieces(
         promises,
         "promised_hour",
         "promised_minute",
@@ -201,7 +206,6 @@ def first_call_evidence(blocks: DataFrame, calls: DataFrame, cfg: CallConfig = D
         lo="blocked_at",
         hi="call_deadline",
         point_at="started_at",
-        bucket_minutes=cfg.bucket_minutes,
     )
 
 
@@ -213,17 +217,9 @@ def missing_callbacks(blocks: DataFrame, calls: DataFrame, cfg: CallConfig = DEF
     promise is always reported. One satisfied row clears every row of its ``op_id``.
     """
     promises = callback_rows(blocks, cfg)
-    windows = _callback_windows(promises, cfg).select("op_id", "phone", "window_lo", "window_hi")
-    first = earliest_point_within(
-        windows,
-        _call_points(calls, ["phone"]),
-        keys=["phone"],
-        lo="window_lo",
-        hi="window_hi",
-        point_at="started_at",
-        by=["op_id"],
-        out="first_call_at",
-        bucket_minutes=cfg.bucket_minutes,
+    windows = _callback_windows(promises, cfg)
+    first = first_points_near_clock(
+        windows, calls, ["phone"], "started_at", ["op_id"], "first_call_at", cfg.callback_tolerance_minutes
     )
     return anti_join(promises, first.where(F.col("first_call_at").isNotNull()), ["op_id"])
 
@@ -234,7 +230,7 @@ def callback_call_evidence(
     """Every (callback promise row, satisfying call) pair behind :func:`missing_callbacks`."""
     promises = callback_rows(blocks, cfg)
     windows = _callback_windows(promises, cfg).select(
-        "op_id", "phone", "promised_hour", "promised_minute", "window_lo", "window_hi"
+        "op_id", "phone", "promised_hour", "promised_minute", *DAYS, "clock_lo", "clock_hi"
     )
     points = calls.select(
         "phone",
@@ -245,12 +241,11 @@ def callback_call_evidence(
     )
     pairs = interval_pairs(
         windows,
-        points,
-        keys=["phone"],
-        lo="window_lo",
-        hi="window_hi",
-        point_at="started_at",
-        bucket_minutes=cfg.bucket_minutes,
+        clock_points(points, windows, ["phone"], "started_at"),
+        keys=["phone", *DAYS],
+        lo="clock_lo",
+        hi="clock_hi",
+        point_at="clock_at",
     )
     return pairs.select(
         "op_id",
@@ -279,16 +274,9 @@ def callback_first_calls(
         F.col("promised_hour").isNotNull() & F.col("promised_minute").isNotNull()
     )
     asked = ["phone", "promised_hour", "promised_minute", "first_handled_at", "closed_at"]
-    first = earliest_point_within(
-        _callback_windows(promises.select(*asked).distinct(), cfg),
-        _call_points(calls, ["phone"]),
-        keys=["phone"],
-        lo="window_lo",
-        hi="window_hi",
-        point_at="started_at",
-        by=asked,
-        out="first_call_at",
-        bucket_minutes=cfg.bucket_minutes,
+    windows = _callback_windows(promises.select(*asked).distinct(), cfg)
+    first = first_points_near_clock(
+        windows, calls, ["phone"], "started_at", asked, "first_call_at", cfg.callback_tolerance_minutes
     )
     answer = first.select(*[F.col(c).alias(f"__a_{c}") for c in asked], "first_call_at")
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__a_{c}")) for c in asked])

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cardaudit.config import CallConfig, SmsConfig
 from cardaudit.functions import phone_key, try_parse_timestamp, whole_seconds_between
-from cardaudit.operators.intervals import earliest_point_within, interval_pairs
+from cardaudit.operators.intervals import earliest_point_within, least_within, sums_within
 from cardaudit.operators.joins import semi_join
+from cardaudit.operators.sizing import settled_if_small
 from cardaudit.operators.transforms import drop_trailer, filter_prefix, union_exports
 from cardaudit.plans import calls as C
 
@@ -76,53 +77,44 @@ def missing_first_call_review(
     are the comma-separated parts of the block's full list. A late call comes after the deadline but
     before the handling was closed.
     """
-    calls = C.prepare_calls(call_log, cfg)
+    lines = drop_trailer(call_log)
+    calls = C.direct_calls(lines, cfg)
     blocks = C.prepare_blocks(block_ops, cfg, also=["extra_phones"])
     case = ["op_id", "phone", "operator", "blocked_at", "call_deadline", "closed_at", "extra_phones"]
     cases = C.missing_first_calls(blocks, calls, cfg).groupBy(*case).agg(F.count("*").cast("int").alias("copies"))
+    # The report is asked three questions; it runs once.
+    cases = cases.withColumn("case_id", F.monotonically_increasing_id()).checkpoint()
 
     parts = F.transform(F.split("extra_phones", ","), lambda p: phone_key(F.trim(p), cfg.phone_key_len))
     others = F.filter(F.array_distinct(parts), lambda p: (p != "") & ~p.eqNullSafe(F.col("phone")))
-    asked = cases.select(
-        *case,
-        F.explode(F.concat(
-            F.array(F.struct(F.col("phone").alias("number"), F.lit(False).alias("other"))),
-            F.coalesce(
-                F.transform(others, lambda p: F.struct(p.alias("number"), F.lit(True).alias("other"))), F.array()
-            ),
-        )).alias("ask"),
-    ).select(*case, "ask.number", "ask.other").where("number is not null")
-
-    routed = filter_prefix(drop_trailer(call_log), "phone", cfg.routed_prefix)
-    routed = routed.select(phone_key("phone", cfg.phone_key_len).alias("number"), "started_at", F.lit(True).alias("routed"))
-    direct = calls.select(F.col("phone").alias("number"), "started_at", F.lit(False).alias("routed"))
-    moments = routed.unionByName(direct).where("number is not null")
-    moments = moments.groupBy("number", "started_at", "routed").agg(F.count("*").alias("n"))
-    in_time = interval_pairs(
-        asked, moments, ["number"], "blocked_at", "call_deadline", "started_at", cfg.bucket_minutes
-    )
+    window = ["case_id", "blocked_at", "call_deadline"]
+    own = cases.select(*window, F.col("phone").alias("number"), F.lit(False).alias("other"))
+    asked = own.union(cases.select(*window, F.explode(others), F.lit(True))).where("number is not null")
 
-    def calls_where(condition: str) -> Column:
-        return F.sum(F.when(F.expr(condition), F.col("n")).otherwise(0))
-
-    counted = in_time.groupBy(*case).agg(
-        calls_where("not other and not routed").alias("n_colleague_calls"),
-        calls_where("other and not routed").alias("n_other_number_calls"),
-        calls_where("not other and routed").alias("n_routed_calls"),
+    routed = filter_prefix(lines, "phone", cfg.routed_prefix).select(
+        phone_key("phone", cfg.phone_key_len).alias("number"), "started_at", F.lit(0).alias("direct"), F.lit(1).alias("routed")
+    )
+    direct = calls.select(F.col("phone").alias("number"), "started_at", F.lit(1).alias("direct"), F.lit(0).alias("routed"))
+    in_time = sums_within(
+        asked, routed.union(direct), ["number"], "blocked_at", "call_deadline", "started_at", ["direct", "routed"],
+        ["case_id", "other"],
+    )
+    counted = in_time.select(
+        "case_id", F.when(~F.col("other"), F.col("direct")).alias("n_colleague_calls"),
+        F.when(F.col("other"), F.col("direct")).alias("n_other_number_calls"),
+        F.when(~F.col("other"), F.col("routed")).alias("n_routed_calls"),
     )
     after = F.col("call_deadline") + F.expr("INTERVAL '0.000001' SECOND")
     late = earliest_point_within(
         cases.where("phone is not null").withColumn("after", after), calls.select("phone", "started_at"),
-        ["phone"], "after", "closed_at", "started_at", case, "late_call_at", cfg.bucket_minutes,
+        ["phone"], "after", "closed_at", "started_at", ["case_id"], "late_call_at",
     )
     counts = ["n_colleague_calls", "n_other_number_calls", "n_routed_calls"]
-    answers = union_exports([cases, counted, late]).groupBy(*case).agg(
-        F.max("copies").alias("copies"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts],
-        F.min("late_call_at").alias("late_call_at"),
-    )
-    return answers.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        *case[:5], *counts, "late_call_at"
+    answers = union_exports([counted, late]).groupBy("case_id").agg(
+        *[F.sum(c).alias(c) for c in counts], F.min("late_call_at").alias("late_call_at")
     )
+    rows = cases.join(answers, "case_id", "left").fillna(0, counts)
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*case[:5], *counts, "late_call_at")
 
 
 def first_call_exception_register(
@@ -142,14 +134,15 @@ def first_call_exception_register(
     weekly = calls.where("started_at is not null").groupBy("source_file", week("started_at").alias("file_week")).count()
     first = Window.partitionBy("source_file").orderBy(F.desc("count"), "file_week")
     file_weeks = weekly.withColumn("place", F.row_number().over(first)).where("place = 1")
-    seen = calls.join(file_weeks.select("source_file", "file_week"), "source_file")
-    seen = seen.groupBy("phone", "operator", "started_at").agg(F.min("file_week").alias("file_week"))
+    file_weeks = settled_if_small(file_weeks.select("source_file", "file_week"))
+    seen = calls.join(file_weeks, "source_file")
 
     candidates = C.first_call_candidates(C.prepare_blocks(block_ops, cfg), cfg)
     candidates = candidates.select("op_id", "phone", "operator", "blocked_at", "call_deadline").distinct()
-    covered = interval_pairs(
-        candidates, seen, ["phone", "operator"], "blocked_at", "call_deadline", "started_at", cfg.bucket_minutes
-    )
+    covered = least_within(
+        candidates, seen, ["phone", "operator"], "blocked_at", "call_deadline", "started_at", "file_week",
+        ["op_id", "blocked_at"], "file_week",
+    ).where("file_week is not null")
     cleared = covered.groupBy("op_id").agg(F.min(F.greatest(week("blocked_at"), "file_week")).alias("cleared_in"))
     reported = candidates.groupBy("op_id").agg(F.min(week("blocked_at")).alias("first_reported"))
     return reported.join(cleared, "op_id", "left").where("cleared_in is null or cleared_in > first_reported")
