@@ -6,13 +6,14 @@ stands, also in the middle of a line. Paragraphs meet where one of their MinHash
 Jaccard similarity of their word shingles decides, and components of similar paragraphs are the
 clusters. Neighbouring repeated paragraphs of a document make one passage, which then grows word by
 word on both sides as far as another document with the same paragraph goes on alike, past a few
-changed words too.
+changed words too, or until it meets the document's next repeated paragraph.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from cardaudit.llm.storage import stored
 from cardaudit.llm.words import mix, rows_of, slices, words
 
 _REACH = 5  # words on each side among which a paragraph's last word has the smallest hash
-_CONTEXT = 40  # words on each side of repeated paragraphs into which a passage can grow
+_CONTEXT = 12  # words beyond repeated paragraphs that are compared first; each further round takes twice as many
 _CHANGED = 3  # words in a row that may differ within a passage
 _BLOCK = 2048  # paragraphs of one band that a task compares at a time
 
@@ -94,12 +95,13 @@ def _paragraphs(k: int, bands: int):
     return cut
 
 
-def _contexts(k: int):
+def _contexts(k: int, nearest: int, farthest: int):
     """Shingles around repeated paragraphs, with keys that only members of one cluster share.
 
-    ``step`` is the distance from the paragraph of the farthest word in the shingle.
+    ``step`` is the distance from the paragraph of the farthest word in the shingle. ``grows`` tells
+    whether the edge itself can grow that far; the others only show what their documents have there.
     """
-    steps = np.arange(1, _CONTEXT + 1)
+    steps = np.arange(max(nearest, 1), farthest + 1)
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,8 +116,8 @@ def _contexts(k: int):
                 bounds = rows_of(found.row, len(part))
                 row = np.repeat(np.arange(len(part)), part.column(2).value_lengths().to_numpy())
                 edges = part.column(2).flatten()
-                cluster, at, after, free = (
-                    pc.struct_field(edges, name).to_numpy(zero_copy_only=False) for name in ("cluster", "at", "after", "free")
+                cluster, at, after, room = (
+                    pc.struct_field(edges, name).to_numpy(zero_copy_only=False) for name in ("cluster", "at", "after", "room")
                 )
                 begin = np.where(after[:, None], at[:, None] + steps - k, at[:, None] - steps)
                 edge, step = np.nonzero((begin >= 0) & (begin + k <= np.diff(bounds)[row][:, None]))
@@ -124,38 +126,54 @@ def _contexts(k: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(key.view(np.int64)), part.column(0).take(pa.array(row[edge])), pa.array(at[edge]),
-                        pa.array(after[edge]), pa.array(free[edge]), pa.array(steps[step].astype(np.int32)),
+                        pa.array(after[edge]), pa.array(steps[step] <= room[edge]), pa.array(steps[step].astype(np.int32)),
                     ],
-                    names=["key", "id", "at", "after", "free", "step"],
+                    names=["key", "id", "at", "after", "grows", "step"],
                 )
 
     return near
 
 
 def _growth(rows: DataFrame, places: DataFrame, k: int) -> DataFrame:
-    """How many words beyond the edge ``at`` of its repeated paragraphs a document shares."""
+    """How many words beyond the edge ``at`` of its repeated paragraphs a document shares.
+
+    An edge has room up to the document's next repeated paragraph. Further rounds go on only with edges that
+    agree up to the end of the words compared so far, and with what stands beside the same paragraph elsewhere.
+    """
     edges = places.select(
         "id", "cluster",
         F.inline(F.expr(
-            "array(named_struct('at', first_word, 'after', false, 'free', opens), "
-            "named_struct('at', first_word + n_words, 'after', true, 'free', closes))"
+            "array(named_struct('at', first_word, 'after', false, 'room', before), "
+            "named_struct('at', first_word + n_words, 'after', true, 'room', behind))"
         )),
-    )
-    # Where a cluster's paragraphs all have repeated neighbours, nothing can grow.
-    free = edges.where("free").select("cluster", "after").distinct()
-    edges = edges.join(free, ["cluster", "after"], "left_semi")
-    edges = edges.groupBy("id").agg(F.collect_list(F.struct("cluster", "at", "after", "free")).alias("edges"))
-    near = rows.join(edges, "id").select("id", "text", "edges").mapInArrow(
-        _contexts(k),
-        f"key long, id {rows.schema['id'].dataType.simpleString()}, at long, after boolean, free boolean, step int",
-    )
-    shared = near.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
-    reach = f"aggregate(steps, 0, (reach, step) -> if(step - {k} <= reach + {_CHANGED}, step, reach))"
-    return (
-        near.where("free").join(shared.select("key"), "key").groupBy("id", "at", "after")
-        .agg(F.sort_array(F.collect_set("step")).alias("steps"))
-        .select("id", "at", "after", F.expr(reach).alias("grown"))
-    )
+    ).withColumn("grown", F.lit(0))
+    kind = rows.schema["id"].dataType.simpleString()
+    open_edges, done, compared, width = edges.where("room > 0"), [], 0, _CONTEXT
+    while True:
+        # Where a cluster's paragraphs all have repeated neighbours, nothing can grow.
+        sides = open_edges.select("cluster", "after").distinct()
+        around = edges.join(sides, ["cluster", "after"], "left_semi")
+        around = around.groupBy("id").agg(F.collect_list(F.struct("cluster", "at", "after", "room")).alias("edges"))
+        near = rows.join(around, "id").select("id", "text", "edges").mapInArrow(
+            _contexts(k, compared - k - _CHANGED, compared + width),
+            f"key long, id {kind}, at long, after boolean, grows boolean, step int",
+        )
+        shared = near.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
+        steps = near.where("grows").join(shared.select("key"), "key").groupBy("id", "at", "after")
+        steps = steps.agg(F.sort_array(F.collect_set("step")).alias("steps"))
+        reach = f"aggregate(steps, grown, (reach, step) -> if(step - {k} <= reach + {_CHANGED}, greatest(step, reach), reach))"
+        grown = stored(
+            open_edges.join(steps, ["id", "at", "after"]).withColumn("grown", F.expr(reach)).select(open_edges.columns),
+            "growth",
+        )
+        done.append(grown)
+        compared += width
+        width *= 2
+        open_edges = grown.where(f"grown < room and grown >= {compared - k - _CHANGED}")
+        if open_edges.isEmpty():
+            break
+    every = reduce(DataFrame.union, done)
+    return every.groupBy("id", "at", "after").agg(F.max("grown").alias("grown"))
 
 
 def repeated_passages(
@@ -189,14 +207,15 @@ def repeated_passages(
     shared = shared.where("first_id <> last_id").select("cluster", "first_id")
     order = Window.partitionBy("id").orderBy("first_word")
     end = F.expr("first_word + n_words")
+    no_neighbour = F.lit(2**62)
     places = stored(
         places.join(shared, "cluster")
-        .withColumn("opens", F.coalesce(F.col("first_word") > F.lag(end).over(order), F.lit(True)))
-        .withColumn("closes", F.coalesce(F.lead("first_word").over(order) > end, F.lit(True))),
+        .withColumn("before", F.coalesce(F.col("first_word") - F.lag(end).over(order), no_neighbour))
+        .withColumn("behind", F.coalesce(F.lead("first_word").over(order) - end, no_neighbour)),
         "repeated-paragraphs",
     )
     runs = (
-        places.withColumn("run", F.sum(F.col("opens").cast("int")).over(order))
+        places.withColumn("run", F.sum((F.col("before") > 0).cast("int")).over(order))
         .groupBy("id", "run")
         .agg(F.min("first_word").alias("low"), F.max(end).alias("high"), F.min_by("first_id", "first_word").alias("first_id"))
     )
@@ -207,11 +226,11 @@ def repeated_passages(
         "id", "first_id", (F.col("low") - F.coalesce("before", F.lit(0))).alias("low"),
         (F.col("high") + F.coalesce("behind", F.lit(0))).alias("high"),
     )
-    # Passages that have grown together are one.
+    # Passages that have grown together, up to a few changed words, are one.
     order = Window.partitionBy("id").orderBy("low", "high")
     reached = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        grown.withColumn("opens", F.coalesce(F.col("low") > reached, F.lit(True)).cast("int"))
+        grown.withColumn("opens", F.coalesce(F.col("low") > reached + _CHANGED, F.lit(True)).cast("int"))
         .withColumn("passage", F.sum("opens").over(order))
         .groupBy("id", "passage")
         .agg(

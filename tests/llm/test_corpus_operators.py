@@ -129,6 +129,16 @@ def test_passages_reach_from_end_to_end_past_changed_words(spark):
     assert len(rows) <= 80 and len(whole) >= 76
 
 
+def test_a_passage_grows_far_past_its_last_repeated_paragraph(spark):
+    rng = random.Random(15)
+    lone = lambda: rng.choices([f"u{n}" for n in range(50_000)], k=40)
+    # After its first half the passage repeats one word in a row, where paragraphs never end.
+    texts = [lone() + passage + lone() for passage in ([*rng.choices(WORDS, k=40), *["same"] * 150],) for _ in range(3)]
+    docs = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id long, text string")
+    rows = repeated_passages.repeated_passages(docs).collect()
+    assert [(row.first_word, row.n_words) for row in rows] == [(40, 190)] * 3
+
+
 @pytest.mark.parametrize("block", [4, 2048])
 def test_similar_paragraphs_of_a_band_lose_no_link(spark, monkeypatch, block):
     monkeypatch.setattr(repeated_passages, "_BLOCK", block)
