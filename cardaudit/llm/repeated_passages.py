@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from cardaudit.llm.candidate_groups import in_blocks
 from cardaudit.llm.components import connected_components
-from cardaudit.llm.storage import stored
+from cardaudit.llm.storage import free_disk, stored
 from cardaudit.llm.words import mix, rows_of, slices, words
 
 _REACH = 5  # words on each side among which a paragraph's last word has the smallest hash
@@ -159,13 +159,14 @@ def _growth(rows: DataFrame, places: DataFrame, k: int) -> DataFrame:
             f"key long, id {kind}, at long, after boolean, grows boolean, step int",
         )
         shared = near.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
-        steps = near.where("grows").join(shared.select("key"), "key").groupBy("id", "at", "after")
+        steps = near.where("grows").join(shared.select("key"), "key", "left_semi").groupBy("id", "at", "after")
         steps = steps.agg(F.sort_array(F.collect_set("step")).alias("steps"))
         reach = f"aggregate(steps, grown, (reach, step) -> if(step - {k} <= reach + {_CHANGED}, greatest(step, reach), reach))"
         grown = stored(
             open_edges.join(steps, ["id", "at", "after"]).withColumn("grown", F.expr(reach)).select(open_edges.columns),
             "growth",
         )
+        free_disk(grown)
         done.append(grown)
         compared += width
         width *= 2
@@ -214,6 +215,7 @@ def repeated_passages(
         .withColumn("behind", F.coalesce(F.lead("first_word").over(order) - end, no_neighbour)),
         "repeated-paragraphs",
     )
+    free_disk(places)
     runs = (
         places.withColumn("run", F.sum((F.col("before") > 0).cast("int")).over(order))
         .groupBy("id", "run")
@@ -259,7 +261,9 @@ def _clusters(paragraphs: DataFrame, similarity: float) -> DataFrame:
     texts = stored(texts, "paragraph-shingles")
 
     # Most bands hold copies of one passage, which the smallest and the largest of them connect.
+    free_disk(texts)
     links = stored(_linked_to_ends(members, texts, similarity), "paragraph-links")
+    free_disk(links)
     parts = connected_components(links, "a", "b")
     apart = (
         members.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))

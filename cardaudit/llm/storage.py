@@ -20,6 +20,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_disk(df: DataFrame) -> None:
+    """Have Spark delete the shuffle files of finished steps now.
+
+    It does so once the driver's objects for them are collected, which is otherwise left to chance or to a
+    clean-up every 30 minutes. Worth a call between steps that shuffle much.
+    """
+    df.sparkSession.sparkContext._jvm.System.gc()
+
+
 def free_name(taken: Iterable[str], name: str) -> str:
     """``name``, followed by as many underscores as no column in ``taken`` has."""
     used = {column.lower() for column in taken}
