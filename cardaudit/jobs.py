@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardaudit.operators.summary import report_summary
 from cardaudit.operators.transforms import union_exports
+from cardaudit.plans import archive
 from cardaudit.plans import arrivals as AR
 from cardaudit.plans import calls as C
 from cardaudit.plans import followup as FU
@@ -257,6 +258,16 @@ def status_control(spark: SparkSession, root: str, output_root: str | None = Non
     return report_summary(saved)
 
 
+def card_history_archive(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Archive the whole card status log in one order and return it with each row's position.
+
+    :func:`cardaudit.plans.archive.card_history` then looks up one card without reading the rest.
+    """
+    out = output_root or work_dir(spark, "card_history_archive")
+    archive.save_archive(spark, tables.card_status_log(spark, root), out)
+    return archive.read_archive(spark, out)
+
+
 # ------------------------------------------------------------------ whole job from export files
 
 

@@ -13,7 +13,7 @@ import pytest
 
 from cardaudit import jobs
 
-WITH_OUTPUT = {"call_control", "sms_control", "status_control", "controls_from_exports"}
+WITH_OUTPUT = {"call_control", "sms_control", "status_control", "controls_from_exports", "card_history_archive"}
 ONE_ROW_TOTALS = {"approx_phone_heavy_hitters", "sms_count_check"}
 NAMES = sorted(
     n for n, f in vars(jobs).items()
