@@ -101,7 +101,8 @@ def piece_model(path: str | None = None) -> bytes:
 
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's three best piece segmentations, and whether the best decodes to its text."""
-    return pieces.encoded_documents(_table(spark, folder, "documents"), piece_model())
+    docs, model = _table(spark, folder, "documents"), piece_model()
+    return pieces.encoded_documents(docs, model, scores=pieces.piece_scores(docs, model))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,12 +8,16 @@ No piece continues past a space or a line break, so the lattice narrows to one n
 word. The forward pass runs over all distinct words of a batch at once. It also tells what each
 word's second-best segmentation loses, and a text's N best segmentations only change the N - 1
 words that lose least: the backward search runs on those.
+
+Adding up scores needs log probabilities. A BPE model has merge ranks instead, so :func:`piece_scores`
+counts how often the model's own encoder uses each piece in the corpus.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from heapq import heappop, heappush, nsmallest
 
@@ -30,12 +34,13 @@ _SHORT = 24  # code points of the words that the forward pass takes together
 _SLOT_BITS = 20
 _STEP = 0x9E3779B97F4A7C15
 _NEVER = float("-inf")
+_RULED_OUT = -1e8  # a model gives this score or less to pieces that it never uses
 
 
 class Vocabulary:
     """Pieces with their ids and scores; characters without a piece fall back to byte pieces."""
 
-    def __init__(self, model: bytes, n_best: int) -> None:
+    def __init__(self, model: bytes, n_best: int, scores: np.ndarray | None = None) -> None:
         import sentencepiece
 
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -53,7 +58,8 @@ class Vocabulary:
                 spelled.append(b"")
             else:
                 text = piece.replace("\u2581", " ")
-                self.pieces[text] = (processor.get_score(i), (i,))
+                own = processor.get_score(i)
+                self.pieces[text] = (own if scores is None or own < _RULED_OUT else float(scores[i]), (i,))
                 spelled.append(text.encode())
         if len(self.bytes) < 256:
             raise ValueError("the model has no byte pieces, so it cannot encode every text")
@@ -61,7 +67,7 @@ class Vocabulary:
             raise ValueError("the model has pieces that continue past a space or a line break")
         self.longest = max(map(len, self.pieces))
         # Below every piece but the runs of spaces that the model rules out.
-        self.fallback = min(score for score, _ in self.pieces.values() if score > -1e8) - 10
+        self.fallback = min(score for score, _ in self.pieces.values() if score > _RULED_OUT) - 10
         length = np.array([len(s) for s in spelled])
         self.spelled = np.frombuffer(b"".join(spelled), np.uint8), np.cumsum(length) - length, length
         self.known: dict[str, list] = {}
@@ -276,16 +282,55 @@ class Vocabulary:
         return data[at].tobytes()[1:]
 
 
-_LOADED: dict[tuple[int, int], Vocabulary] = {}
+_LOADED: dict[tuple[int, int, int], Vocabulary] = {}
 
 
-def _vocabulary(model: bytes, n_best: int) -> Vocabulary:
-    key = (zlib.crc32(model), n_best)
+def _vocabulary(model: bytes, n_best: int, scores: np.ndarray | None = None) -> Vocabulary:
+    key = (zlib.crc32(model), n_best, 0 if scores is None else zlib.crc32(scores.tobytes()))
     if key not in _LOADED:
-        _LOADED[key] = Vocabulary(model, n_best)
+        _LOADED[key] = Vocabulary(model, n_best, scores)
     return _LOADED[key]
 
 
+def piece_scores(docs: DataFrame, model: bytes, text_col: str = "text") -> np.ndarray:
+    """The log probability of every piece of ``model`` in the corpus, by id.
+
+    The model's own encoder splits each distinct word of a task once, and a task passes on one count for each
+    piece, so what is shuffled and collected is bounded by the vocabulary. Pieces that never occur count
+    a tenth.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import sentencepiece
+
+        processor = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
+        found, words = np.zeros(processor.get_piece_size(), np.int64), Counter()
+
+        def add() -> None:
+            ids = processor.encode(list(words))
+            np.add.at(found, np.concatenate([np.array(own, np.int64) for own in ids]), np.repeat(list(words.values()), list(map(len, ids))))
+            words.clear()
+
+        for batch in batches:
+            for text in batch.column(0):
+                words.update(text.as_py().split())
+                if len(words) > _KNOWN_WORDS:
+                    add()
+        if words:
+            add()
+        used = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], names=["piece", "n"])
+
+    texts = docs.select(F.col(f"`{text_col}`").alias("text")).where("text is not null")
+    counts = texts.mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).toPandas()
+    import sentencepiece
+
+    total = np.full(sentencepiece.SentencePieceProcessor(model_proto=model).get_piece_size(), 0.1)
+    total[counts["piece"].to_numpy(np.int64)] = counts["n"]
+    return np.log(total / total.sum())
+
+
 _ALTERNATIVE = T.ArrayType(T.StructType([
     T.StructField("score", T.DoubleType()),
     T.StructField("changes", T.ArrayType(T.StructType([
@@ -301,17 +346,20 @@ def read_model(path: str) -> bytes:
 
 
 def encode_texts(
-    docs: DataFrame, model: bytes, text_col: str = "text", n_best: int = 3
+    docs: DataFrame, model: bytes, text_col: str = "text", n_best: int = 3, scores: np.ndarray | None = None
 ) -> DataFrame:
     """Add ``pieces`` and ``segmentations`` to every row.
 
+    ``scores`` has each piece's log probability by id (see :func:`piece_scores`); without it the model's own
+    scores count, which suits unigram models.
+
     ``pieces`` are the ids of the best segmentation. ``segmentations`` lists the ``n_best`` best
     with their scores; each is given by the words at which it differs from the first, counted from
     0 in order of the text's spaces and line breaks. Null texts give nulls, empty texts no pieces.
     Where ``docs`` has a column of either name, the new one gets underscores behind its name.
     """
     names = [free_name(docs.columns, name) for name in ("pieces", "segmentations")]
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model, scores))
     where = docs.columns.index(text_col)
     schema = T.StructType(docs.schema.fields + [
         T.StructField(names[0], T.ArrayType(T.IntegerType())), T.StructField(names[1], _ALTERNATIVE),
@@ -319,7 +367,7 @@ def encode_texts(
     arrow = to_arrow_schema(schema)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(shared.value, n_best)
+        vocabulary = _vocabulary(shared.value[0], n_best, shared.value[1])
         for batch in batches:
             for first, last in slices(batch.column(where)):
                 part = batch.slice(first, last - first)
@@ -358,10 +406,11 @@ def decode_pieces(docs: DataFrame, model: bytes, pieces_col: str = "pieces", to:
 
 
 def encoded_documents(
-    docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", n_best: int = 3
+    docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", n_best: int = 3,
+    scores: np.ndarray | None = None,
 ) -> DataFrame:
     """Per document its pieces and segmentations, and whether the pieces decode to its text."""
-    encoded = encode_texts(docs.select(id_col, text_col), model, text_col, n_best)
+    encoded = encode_texts(docs.select(id_col, text_col), model, text_col, n_best, scores)
     decoded = decode_pieces(encoded, model)
     return decoded.select(
         id_col, F.size("pieces").cast("long").alias("n_pieces"), "pieces", "segmentations",
