@@ -288,6 +288,8 @@ _LOADED: dict[tuple[int, int, int], Vocabulary] = {}
 def _vocabulary(model: bytes, n_best: int, scores: np.ndarray | None = None) -> Vocabulary:
     key = (zlib.crc32(model), n_best, 0 if scores is None else zlib.crc32(scores.tobytes()))
     if key not in _LOADED:
+        if len(_LOADED) > 1:  # a worker outlives the corpora that it encodes
+            _LOADED.pop(next(iter(_LOADED)))
         _LOADED[key] = Vocabulary(model, n_best, scores)
     return _LOADED[key]
 
@@ -308,7 +310,7 @@ def piece_scores(docs: DataFrame, model: bytes, text_col: str = "text") -> np.nd
         found, words = np.zeros(processor.get_piece_size(), np.int64), Counter()
 
         def add() -> None:
-            ids = processor.encode(list(words))
+            ids = processor.encode(list(words), num_threads=1)
             np.add.at(found, np.concatenate([np.array(own, np.int64) for own in ids]), np.repeat(list(words.values()), list(map(len, ids))))
             words.clear()
 
