@@ -215,13 +215,14 @@ def client_case_timeline(
     clients = clients.where("phone is not null").select("phone").distinct()
     key = phone_key("phone", cfg.phone_key_len)
     crm = crm_events.withColumn("phone", key)
+    created = F.when(F.col("created").rlike(r"^\d{2}\.\d{2}\.\d{4} \d{2}:\d{2}\z"), F.concat("created", F.lit(":00")))
     nothing = F.lit(None)
     with_phone = union_exports([
         entries(blocks, "block", F.col("blocked_at"), F.col("op_id"), "comment", lineage=False),
         entries(calls, "call", F.col("started_at"), nothing, "operator"),
         entries(
             sms_log.withColumn("phone", key), "sms",
-            try_parse_timestamp(F.concat("created", F.lit(":00"))), nothing, "text",
+            try_parse_timestamp(created), nothing, "text",
         ),
         entries(crm, "crm", try_parse_timestamp("event_time"), F.col("utrnno"), "result", lineage=False),
     ])
