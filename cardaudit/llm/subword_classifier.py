@@ -1,6 +1,6 @@
 """Text quality from supervised subword embeddings.
 
-Words and character n-grams are hashed into buckets, each with a learned vector. A document is the
+Words, pairs of neighbouring words and character n-grams are hashed into buckets, each with a learned vector. A document is the
 average of its vectors, and a softmax layer turns that into class probabilities. Training is plain
 stochastic gradient descent in numpy. As the softmax layer is linear, every bucket's share in a
 document's score is one number, and scoring is an average of those.
@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cardaudit.llm.storage import free_name
-from cardaudit.llm.words import in_row, rows_of, slices, text_bytes, words
+from cardaudit.llm.words import in_row, mix, rows_of, slices, text_bytes, words
 
 _BITS = 18
 _GRAM = 3  # bytes of a character n-gram
 
 
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bounds of each text's features, and their buckets: one for each word and each n-gram."""
+    """Bounds of each text's features, and their buckets: one for each word, word pair and n-gram."""
     found = words(column)
     data, bounds = text_bytes(column)
     shift = np.uint64(64 - _BITS)
@@ -37,10 +37,10 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     gram = (value * np.uint32(0x9E3779B1) >> np.uint32(32 - _BITS)).astype(np.int32)
     row = np.repeat(np.arange(len(column)), np.diff(bounds))
     inside = row[:n] == row[_GRAM - 1 :][:n] if n else np.zeros(0, bool)
-    # A word that repeats the one before it is a word pair of its own, whatever the word.
-    again = found.row[1:][(found.hash[1:] == found.hash[:-1]) & (found.row[1:] == found.row[:-1])]
-    owner = np.concatenate([found.row, row[:n][inside], again])
-    bucket = np.concatenate([whole, gram[inside], np.zeros(len(again), np.int32)])
+    paired = found.row[1:] == found.row[:-1]
+    pair = (mix(found.hash[:-1] * np.uint64(3) + found.hash[1:]) >> shift).astype(np.int32)
+    owner = np.concatenate([found.row, found.row[1:][paired], row[:n][inside]])
+    bucket = np.concatenate([whole, pair[paired], gram[inside]])
     order = np.argsort(owner, kind="stable")
     return rows_of(owner[order], len(column)), bucket[order]
 
