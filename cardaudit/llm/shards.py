@@ -17,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cardaudit.llm.storage import free_name
 
+_MOST_BUCKETS = 50_000
+
 
 def _fisher_yates(seed: int, bucket: int, n: int) -> np.ndarray:
     return np.random.default_rng([seed, bucket]).permutation(n)
@@ -56,13 +58,14 @@ def write_shuffled(
     The table is partitioned by ``shard``; ``slot`` numbers a shard's rows from 0 in their order.
     Both names get underscores behind them where ``docs`` has them. The order follows from ``seed``
     and the rows' ids and texts alone, so a lost task writes the same rows again. Null ids and texts
-    are rows like others. ``bucket_bytes`` is the text that one bucket holds on average.
+    are rows like others. ``bucket_bytes`` is the text that one bucket, and so one task, holds on
+    average; beyond 50,000 buckets they get larger instead of more.
     """
     shard, slot, bucket = (free_name(docs.columns, name) for name in ("shard", "slot", "bucket"))
     key = F.xxhash64(F.lit(seed), F.col(f"`{id_col}`").cast("string"), F.col(f"`{text_col}`"))
     size = docs.agg(F.sum(F.coalesce(F.octet_length(f"`{text_col}`"), F.lit(0)) + 64)).first()[0] or 0
-    buckets = max(1, -(-size // bucket_bytes))
-    scattered = docs.withColumn(bucket, F.pmod(key, F.lit(buckets)))
+    buckets = min(max(1, -(-size // bucket_bytes)), _MOST_BUCKETS)
+    scattered = docs.withColumn(bucket, F.pmod(key, F.lit(buckets)).cast("int"))
     counts = np.zeros(buckets, np.int64)
     for row in scattered.groupBy(bucket).count().collect():
         counts[row[0]] = row[1]
@@ -71,7 +74,7 @@ def write_shuffled(
         *docs.schema.fields, T.StructField(shard, T.IntegerType()), T.StructField(slot, T.LongType()),
     ])
     placed = (
-        scattered.repartition(bucket).sortWithinPartitions(bucket, key, id_col)
+        scattered.repartitionById(buckets, F.col(f"`{bucket}`")).sortWithinPartitions(key, F.col(f"`{id_col}`"))
         .mapInArrow(_place(seed, counts, shards, to_arrow_schema(schema)), schema)
         .sortWithinPartitions(shard, slot)
     )

@@ -71,6 +71,8 @@ def test_shards_hold_every_row_once_in_a_repeatable_order(spark, texts, tmp_path
         assert slots == list(range(len(slots)))
         sizes.append(len(slots))
     assert max(sizes) - min(sizes) <= 1
+    tasks = {file.name.split("-")[1] for file in tmp_path.glob("a/shard=*/*.parquet")}
+    assert len(tasks) == -(-sum(len(text or "") + 64 for text in texts) // 2000)  # one for each bucket
     empty = shards.write_shuffled(docs.limit(0), str(tmp_path / "c"))
     assert empty.count() == 0
 
