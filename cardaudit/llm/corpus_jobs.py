@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -14,7 +15,7 @@ from cardaudit.llm.sampling import labelled_texts
 from cardaudit.session import fresh_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"
-SURROGATE_KEY = "corpus"
+SURROGATE_KEY = "spark.cardaudit.surrogateKey"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,10 +53,16 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     return benchmark_leaks.leaked_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def with_surrogates(docs: DataFrame, spans_col: str | None = "entities") -> DataFrame:
+    """Replace personal data under the session's key, or under a new one that nobody keeps."""
+    key = docs.sparkSession.conf.get(SURROGATE_KEY, None) or secrets.token_hex(32)
+    names = surrogates.titled_first_names(docs)
+    return surrogates.pseudonymised(docs, key, spans_col=spans_col, first_names=names)
+
+
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with personal data replaced, and where it stood."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return surrogates.pseudonymised(docs, SURROGATE_KEY)
+    return with_surrogates(_table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
