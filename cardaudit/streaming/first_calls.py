@@ -90,14 +90,17 @@ def start(
     state_root: str,
     report_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     cfg: CallConfig = DEFAULT,
 ):
-    """Start the stream over Parquet call-report files landing in ``landing``."""
+    """Start the stream over Parquet call-report files landing in ``landing``.
+
+    Without ``files_per_batch`` the files already there are taken in a few batches, however many they are.
+    """
     source = (
         spark.readStream.schema(schemas.CALL_LOG)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFilesPerTrigger", files_per_batch or state.files_per_batch(spark, landing))
         .parquet(landing)
     )
     writer = source.writeStream.foreachBatch(

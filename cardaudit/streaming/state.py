@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 
 from cardaudit.sources.reports import new_run_id
 
+LEAST_FILES = 8
+MOST_BATCHES = 8
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -21,6 +24,17 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def files_per_batch(spark: SparkSession, landing: str) -> int:
+    """How many files a batch takes, so that those in ``landing`` need ``MOST_BATCHES`` at most.
+
+    Every batch reads growing tables anew and publishes a whole report. A long backlog in batches
+    of a fixed number of files would do both ever more often, at a cost that grows with its square.
+    """
+    fs, p, _ = _fs(spark, landing)
+    files = sum(fs.getContentSummary(found.getPath()).getFileCount() for found in fs.globStatus(p) or [])
+    return max(LEAST_FILES, -(-files // MOST_BATCHES))
+
+
 def batch_folders(spark: SparkSession, root: str) -> dict[int, str]:
     """Batch id -> folder of its newest finished attempt below ``root``."""
     fs, p, jvm = _fs(spark, root)

@@ -91,18 +91,19 @@ def start(
     landing: str,
     state_root: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     cfg: StatusConfig = DEFAULT,
 ):
     """Start the merge stream over Parquet status files landing in ``landing``.
 
     Returns the running query. With ``available_now`` it processes every file present at
-    start, in batches of ``files_per_batch`` files, and stops.
+    start, in batches of ``files_per_batch`` files, and stops. Without that number it takes a few
+    batches, however many files there are.
     """
     source = (
         spark.readStream.schema(schemas.CARD_STATUS_LOG)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFilesPerTrigger", files_per_batch or state.files_per_batch(spark, landing))
         .parquet(landing)
     )
     writer = source.writeStream.foreachBatch(

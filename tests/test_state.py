@@ -17,3 +17,12 @@ def test_replayed_batch_supersedes_and_later_batches_stay_hidden(spark, tmp_path
     assert [r.n for r in state.read_batches(spark, root, struct, before=1).collect()] == [1]
     assert [r.n for r in state.read_latest(spark, root, struct).collect()] == [4]
     assert state.read_latest(spark, str(tmp_path / "none"), struct).count() == 0
+
+
+def test_a_long_backlog_needs_no_more_batches(spark, tmp_path):
+    for files, size in ((3, 8), (51, 8), (400, 50)):
+        folder = tmp_path / str(files)
+        folder.mkdir()
+        for n in range(files):
+            (folder / f"{n}.parquet").touch()
+        assert state.files_per_batch(spark, str(folder)) == size
