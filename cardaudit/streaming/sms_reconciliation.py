@@ -4,10 +4,10 @@ Messages stream in file by file; CRM is an append-only table read afresh per bat
 message may be sent days after its CRM row. Rows that CRM gains can only match more messages,
 so a matched message stays matched and the state is small:
 
-* the distinct phone keys of all messages so far (for "due row without a message"), and
+* the distinct phone keys of each batch's messages (for "due row without a message"), and
 * the messages still without a due CRM row (for "message without a due row").
 
-Each batch folds its messages into both, re-checks the unmatched messages against the current
+Each batch adds its messages to both, re-checks the unmatched messages against the current
 CRM and publishes the discrepancy table as a new version below ``report_path`` (read it with
 :func:`cardaudit.streaming.state.read_latest`). A batch costs the due CRM rows, the unmatched
 messages and its own messages, not the whole message history. Every state write is keyed by
@@ -41,14 +41,13 @@ def process_batch(
     report_path: str,
     cfg: SmsConfig = DEFAULT,
 ) -> None:
-    """Fold one batch of message files into the state and republish the discrepancy table."""
+    """Add one batch of message files to the state and republish the discrepancy table."""
     phones_root, unmatched_root = f"{state_root}/phones", f"{state_root}/unmatched"
     prepared = S.prepare_sms(batch, cfg)
     due = S.sms_due(S.prepare_crm(tables.crm_events(spark, crm_root)), cfg)
 
-    phones = state.read_latest(spark, phones_root, _PHONES, before=batch_id)
-    phones = phones.unionByName(prepared.select("phone")).distinct()
-    phones = spark.read.schema(_PHONES).parquet(state.write_batch(phones, phones_root, batch_id))
+    state.write_batch(prepared.select("phone").distinct(), phones_root, batch_id)
+    phones = state.read_batches(spark, phones_root, _PHONES, before=batch_id + 1)
 
     waiting = state.read_latest(spark, unmatched_root, prepared.schema, before=batch_id)
     unmatched = anti_join(waiting.unionByName(prepared), due, ["phone"])
@@ -67,14 +66,17 @@ def start(
     state_root: str,
     report_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     cfg: SmsConfig = DEFAULT,
 ):
-    """Start the stream over Parquet SMS export files landing in ``landing``."""
+    """Start the stream over Parquet SMS export files landing in ``landing``.
+
+    Without ``files_per_batch`` the files already there are taken in a few batches, however many they are.
+    """
     source = (
         spark.readStream.schema(schemas.SMS_LOG)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFilesPerTrigger", files_per_batch or state.files_per_batch(spark, landing))
         .parquet(landing)
     )
     writer = source.writeStream.foreachBatch(
