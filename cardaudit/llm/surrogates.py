@@ -128,19 +128,53 @@ def _names(text: str, known: Set[str] = frozenset()) -> list[tuple[int, int, str
     return [(*match.span(), kind) for match, kind in named if kind and match.start() not in places]
 
 
+def _titled_names(docs: DataFrame, text_col: str, documents: int) -> DataFrame:
+    """``(name, count)`` of the first names between a title and a surname in so many documents."""
+    titled = rf"\b(?:{'|'.join(TITLES.split())})\b\.? ({_NAME}) {_NAME}".replace("[^\\W\\d_]", "\\p{L}")
+    text = F.col(f"`{text_col}`").cast("string")
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?U){titled}"), F.lit(1)))
+    return docs.select(F.explode(found).alias("name")).groupBy("name").count().where(F.col("count") >= documents)
+
+
 def titled_first_names(docs: DataFrame, text_col: str = "text", documents: int = 2, most: int = 50_000) -> frozenset[str]:
     """First names that stand between a title and a surname in several documents.
 
     They show names also where no title stands. All documents are counted; the ``most`` frequent names
-    are kept, which bounds what each task gets.
+    are returned, which bounds what each task gets. ``with_rarer_names`` has the others.
     """
-    titled = rf"\b(?:{'|'.join(TITLES.split())})\b\.? ({_NAME}) {_NAME}".replace("[^\\W\\d_]", "\\p{L}")
-    text = F.col(f"`{text_col}`").cast("string")
-    found = F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?U){titled}"), F.lit(1)))
-    names = docs.select(F.explode(found).alias("name")).groupBy("name").count().where(F.col("count") >= documents)
+    names = _titled_names(docs, text_col, documents)
     return frozenset(row["name"] for row in names.orderBy(F.desc("count"), "name").limit(most).collect())
 
 
+def with_rarer_names(
+    docs: DataFrame, known: Set[str], names_col: str, text_col: str = "text", documents: int = 2
+) -> DataFrame:
+    """Add ``names_col``: of the first names after titles that are not ``known``, those in the row's text.
+
+    They are joined to the texts that have them, however many there are. Rows meet by a hash of the
+    text; where two texts share one, each gets the other's names too, which are names all the same.
+    """
+    taken = docs.sparkSession.createDataFrame([(name,) for name in known], "name string")
+    rarer = _titled_names(docs, text_col, documents).select("name").join(F.broadcast(taken), "name", "left_anti")
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in slices(batch.column(1)):
+                rows = batch.slice(first, last - first)
+                found = [
+                    (of, name) for of, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()) if text
+                    for name in {_plain(match["first"]) for match in _PAIR.finditer(text)}
+                ]
+                of, names = zip(*found) if found else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(of, pa.int64()), pa.array(names, pa.string())], names=["of", "name"])
+
+    key, of = F.xxhash64(F.col(f"`{text_col}`")), free_name(docs.columns, "of")
+    texts = docs.select(key.alias("of"), F.col(f"`{text_col}`").cast("string").alias("text"))
+    found = texts.mapInArrow(pairs, "of long, name string").join(rarer, "name")
+    found = found.groupBy("of").agg(F.collect_set("name").alias(names_col)).withColumnRenamed("of", of)
+    return docs.withColumn(of, key).join(found, of, "left").select(*(F.col(f"`{c}`") for c in docs.columns), names_col)
+
+
 def _round(key: bytes, label: str, n: int, value: int) -> int:
     digest = hashlib.blake2b(f"{label}|{n}|{value}".encode(), key=key, digest_size=16).digest()
     return int.from_bytes(digest, "big")
@@ -293,30 +327,36 @@ _SPANS = T.ArrayType(T.StructType([
 
 def pseudonymised(
     docs: DataFrame, key: str, text_col: str = "text", spans_col: str | None = "entities",
-    first_names: Set[str] = frozenset(),
+    first_names: Set[str] = frozenset(), names_col: str | None = None,
 ) -> DataFrame:
     """Replace personal data in every text; all other columns stay.
 
     ``spans_col`` names a new column with the replaced spans (code points of the original text), or
     None for no such column. Null and empty texts stay as they are. The same ``key`` gives the same
     surrogates in every run, and whoever has it can trace them back, so keep it secret or make a new one
-    for each run. ``first_names`` are known beside the listed ones, as from ``titled_first_names``. Where ``docs`` has a column named
+    for each run. ``first_names`` are known beside the listed ones, as from ``titled_first_names``, and
+    those in the column ``names_col`` in their own row; that column is dropped. Where ``docs`` has a column named
     ``spans_col``, the new one gets underscores behind its name.
     """
-    spans_col = spans_col and free_name(docs.columns, spans_col)
-    where = docs.columns.index(text_col)
+    kept = [at for at, name in enumerate(docs.columns) if name != names_col]
+    fields = [docs.schema.fields[at] for at in kept]
+    spans_col = spans_col and free_name([field.name for field in fields], spans_col)
+    where = [field.name for field in fields].index(text_col)
     added = [T.StructField(spans_col, _SPANS)] if spans_col else []
-    schema = T.StructType([*docs.schema.fields, *added])
+    schema = T.StructType([*fields, *added])
     arrow, secret = to_arrow_schema(schema), hashlib.blake2b(key.encode()).digest()
     names = docs.sparkSession.sparkContext.broadcast(first_names)
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            more = batch.column(batch.schema.names.index(names_col)) if names_col else pa.nulls(len(batch))
+            batch = batch.select(kept)
             for first, last in slices(batch.column(where)):
                 part = batch.slice(first, last - first)
                 texts, spans = [], []
-                for text in part.column(where).to_pylist():
-                    made, found = (text, []) if not text else replace_entities(text, secret, names.value)
+                for text, own in zip(part.column(where).to_pylist(), more.slice(first, last - first).to_pylist()):
+                    known = names.value.union(own) if own else names.value
+                    made, found = (text, []) if not text else replace_entities(text, secret, known)
                     texts.append(made)
                     spans.append([{"start": s, "end": e, "kind": k} for s, e, k in found])
                 columns = list(part.columns)

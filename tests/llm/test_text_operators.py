@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, functions as F
 
-from cardaudit.llm import main_text, pieces, quality_rules, subword_classifier, surrogates, toxicity
+from cardaudit.llm import corpus_jobs, main_text, pieces, quality_rules, subword_classifier, surrogates, toxicity
 from cardaudit.llm.benchmark_leaks import common_subsequence
 from cardaudit.llm.words import shingles, words
 
@@ -144,6 +144,20 @@ def test_first_names_are_learned_after_titles(spark):  # the people are made up
     assert [old for old, _ in _surrogates("Then Xavier Hill left.", known=names)] == ["Xavier", "Hill"]
 
 
+def test_rare_first_names_are_replaced_too(spark, monkeypatch):  # the people are made up for the test
+    names = ["Quirin", "Wendelin", "Zdenka"]
+    texts = [f"We met Dr {name} Abcdorf twice." for name in names for _ in range(2)]
+    texts += [f"Later {name} Xyzdorf came alone." for name in names] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = corpus_jobs.with_surrogates(docs)
+    monkeypatch.setattr(corpus_jobs, "SHARED_NAMES", 1)
+    few = corpus_jobs.with_surrogates(docs)
+    assert few.columns == whole.columns == ["doc_id", "text", "entities"]
+    found = {row.doc_id: row.entities for row in few.collect()}
+    assert found == {row.doc_id: row.entities for row in whole.collect()}
+    assert all(len(found[n]) == 2 for n in (6, 7, 8))
+
+
 def test_surrogates_never_meet(spark):  # the people and numbers are made up for the test
     rng = random.Random(2)
     first = [name for names in surrogates.FIRST_NAMES.values() for name in names.split()]
