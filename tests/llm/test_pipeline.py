@@ -41,3 +41,15 @@ def test_stages_keep_clean_documents_and_columns(spark, folder):
     assert seen == [clean | {101, 102}, clean | {102}, clean, clean, clean]
     row = docs.where("doc_id = 105").first()
     assert "a.b@mail" not in row.text and row.pieces_
+
+
+def test_the_pipeline_replaces_rare_first_names(spark, monkeypatch):  # the people are made up for the test
+    import corpus_pipeline
+
+    texts = [f"We met Dr {name} Abcdorf twice." for name in ("Quirin", "Wendelin") for _ in range(2)]
+    texts += ["Later Quirin Xyzdorf came.", "Later Wendelin Xyzdorf came."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(corpus_pipeline.corpus_jobs, "SHARED_NAMES", 1)
+    after = corpus_pipeline.with_surrogates(spark, docs, "")
+    assert after.columns == docs.columns
+    assert not [row for row in after.collect() if "Quirin" in row.text or "Wendelin" in row.text or "dorf" in row.text]
