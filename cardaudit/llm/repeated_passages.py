@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from cardaudit.llm.candidate_groups import in_blocks
 from cardaudit.llm.components import connected_components
-from cardaudit.llm.storage import free_disk, stored
+from cardaudit.llm.storage import free_disk, lasting_files, passing_files, stored
 from cardaudit.llm.words import mix, rows_of, slices, words
 
 _REACH = 5  # words on each side among which a paragraph's last word has the smallest hash
@@ -177,20 +177,9 @@ def _growth(rows: DataFrame, places: DataFrame, k: int) -> DataFrame:
     return every.groupBy("id", "at", "after").agg(F.max("grown").alias("grown"))
 
 
-def repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
-    similarity: float = 0.8, recall: float = 0.99, least_words: int = 20,
-) -> DataFrame:
-    """One row for each passage of a document that another document has too.
-
-    ``first_word`` and ``n_words`` say where it stands, ``first_id`` is the smallest id of a document
-    with its first repeated paragraph and ``removable`` tells whether that is another document.
-    Passages of fewer than ``least_words`` words are left out, and so are texts without words and
-    rows without an id.
-    """
-    kind = docs.schema[id_col].dataType.simpleString()
-    bands = bands_for(similarity, recall)
-    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+def _repeated_paragraphs(rows: DataFrame, shingle_words: int, similarity: float, recall: float) -> DataFrame:
+    """Where paragraphs stand that another document has too, and how far the next ones are."""
+    kind, bands = rows.schema["id"].dataType.simpleString(), bands_for(similarity, recall)
     paragraphs = stored(
         rows.where("id is not null").mapInArrow(
             _paragraphs(shingle_words, bands),
@@ -209,13 +198,32 @@ def repeated_passages(
     order = Window.partitionBy("id").orderBy("first_word")
     end = F.expr("first_word + n_words")
     no_neighbour = F.lit(2**62)
-    places = stored(
+    places = (
         places.join(shared, "cluster")
         .withColumn("before", F.coalesce(F.col("first_word") - F.lag(end).over(order), no_neighbour))
-        .withColumn("behind", F.coalesce(F.lead("first_word").over(order) - end, no_neighbour)),
-        "repeated-paragraphs",
+        .withColumn("behind", F.coalesce(F.lead("first_word").over(order) - end, no_neighbour))
     )
+    with lasting_files():
+        return stored(places, "repeated-paragraphs")
+
+
+def repeated_passages(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
+    similarity: float = 0.8, recall: float = 0.99, least_words: int = 20,
+) -> DataFrame:
+    """One row for each passage of a document that another document has too.
+
+    ``first_word`` and ``n_words`` say where it stands, ``first_id`` is the smallest id of a document
+    with its first repeated paragraph and ``removable`` tells whether that is another document.
+    Passages of fewer than ``least_words`` words are left out, and so are texts without words and
+    rows without an id.
+    """
+    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    with passing_files(docs.sparkSession):  # paragraphs and bands take more room than the texts
+        places = _repeated_paragraphs(rows, shingle_words, similarity, recall)
     free_disk(places)
+    order = Window.partitionBy("id").orderBy("first_word")
+    end = F.expr("first_word + n_words")
     runs = (
         places.withColumn("run", F.sum((F.col("before") > 0).cast("int")).over(order))
         .groupBy("id", "run")

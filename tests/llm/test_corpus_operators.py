@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import itertools
+import os
 import random
 
 import pytest
 
-from cardaudit.llm import benchmark_leaks, components, parity_join, repeated_passages, shards
+from cardaudit.llm import benchmark_leaks, components, parity_join, repeated_passages, shards, storage
 
 WORDS = [f"w{n}" for n in range(500)]
 
@@ -162,6 +163,22 @@ def test_similar_paragraphs_of_a_band_lose_no_link(spark, monkeypatch, block):
     assert found and found == {n: g for n, g in enumerate(group) if n != g}
 
 
+def test_paragraphs_leave_the_disk_before_passages_grow(spark, monkeypatch):
+    rng, made, there = random.Random(3), [], []
+    passage = " ".join(rng.choices(WORDS, k=60))
+    docs = spark.createDataFrame([(n, f"{' '.join(rng.choices(WORDS, k=30))} {passage}") for n in range(4)], "doc_id long, text string")
+    fresh, growth = storage.fresh_dir, repeated_passages._growth
+    monkeypatch.setattr(storage, "fresh_dir", lambda *a: made.append(fresh(*a)) or made[-1])
+
+    def grow(*given):
+        there.extend(path for path in made if os.path.exists(path.removeprefix("file:")))
+        return growth(*given)
+
+    monkeypatch.setattr(repeated_passages, "_growth", grow)
+    assert repeated_passages.repeated_passages(docs).count() == 4
+    assert len(made) > 4 and ["repeated-paragraphs" in path for path in there] == [True]
+
+
 def test_no_passages_in_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages.repeated_passages(docs).count() == 0
