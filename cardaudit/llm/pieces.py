@@ -18,11 +18,12 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heappop, heappush, nsmallest
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -347,23 +348,14 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def encode_texts(
-    docs: DataFrame, model: bytes, text_col: str = "text", n_best: int = 3, scores: np.ndarray | None = None
-) -> DataFrame:
-    """Add ``pieces`` and ``segmentations`` to every row.
+_Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-    ``scores`` has each piece's log probability by id (see :func:`piece_scores`); without it the model's own
-    scores count, which suits unigram models.
 
-    ``pieces`` are the ids of the best segmentation. ``segmentations`` lists the ``n_best`` best
-    with their scores; each is given by the words at which it differs from the first, counted from
-    0 in order of the text's spaces and line breaks. Null texts give nulls, empty texts no pieces.
-    Where ``docs`` has a column of either name, the new one gets underscores behind its name.
-    """
-    names = [free_name(docs.columns, name) for name in ("pieces", "segmentations")]
-    shared = docs.sparkSession.sparkContext.broadcast((model, scores))
-    where = docs.columns.index(text_col)
-    schema = T.StructType(docs.schema.fields + [
+def _encoding(schema: T.StructType, shared: Broadcast, text_col: str, n_best: int) -> tuple[_Step, T.StructType]:
+    """A step that adds pieces and segmentations to rows of ``schema``, and the new schema."""
+    names = [free_name(schema.names, name) for name in ("pieces", "segmentations")]
+    where = schema.names.index(text_col)
+    schema = T.StructType(schema.fields + [
         T.StructField(names[0], T.ArrayType(T.IntegerType())), T.StructField(names[1], _ALTERNATIVE),
     ])
     arrow = to_arrow_schema(schema)
@@ -384,18 +376,19 @@ def encode_texts(
                 made = [pa.array(pieces, arrow.field(-2).type), pa.array(ranked, arrow.field(-1).type)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *made], schema=arrow)
 
-    return docs.mapInArrow(encode, schema)
+    return encode, schema
 
 
-def decode_pieces(docs: DataFrame, model: bytes, pieces_col: str = "pieces", to: str = "decoded") -> DataFrame:
-    """Add the text that each row's pieces stand for; null pieces give null."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    where = docs.columns.index(pieces_col)
-    schema = T.StructType([*docs.schema.fields, T.StructField(to, T.StringType())])
+def _decoding(
+    schema: T.StructType, shared: Broadcast, pieces_col: str, to: str, n_best: int = 1
+) -> tuple[_Step, T.StructType]:
+    """A step that adds the text of each row's pieces to rows of ``schema``, and the new schema."""
+    where = schema.names.index(pieces_col)
+    schema = T.StructType([*schema.fields, T.StructField(to, T.StringType())])
     arrow = to_arrow_schema(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(shared.value, 1)
+        vocabulary = _vocabulary(shared.value[0], n_best, shared.value[1])
         for batch in batches:
             column = batch.column(where)
             texts = [
@@ -404,16 +397,46 @@ def decode_pieces(docs: DataFrame, model: bytes, pieces_col: str = "pieces", to:
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], schema=arrow)
 
-    return docs.mapInArrow(decode, schema)
+    return decode, schema
+
+
+def encode_texts(
+    docs: DataFrame, model: bytes, text_col: str = "text", n_best: int = 3, scores: np.ndarray | None = None
+) -> DataFrame:
+    """Add ``pieces`` and ``segmentations`` to every row.
+
+    ``scores`` has each piece's log probability by id (see :func:`piece_scores`); without it the model's own
+    scores count, which suits unigram models.
+
+    ``pieces`` are the ids of the best segmentation. ``segmentations`` lists the ``n_best`` best
+    with their scores; each is given by the words at which it differs from the first, counted from
+    0 in order of the text's spaces and line breaks. Null texts give nulls, empty texts no pieces.
+    Where ``docs`` has a column of either name, the new one gets underscores behind its name.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((model, scores))
+    return docs.mapInArrow(*_encoding(docs.schema, shared, text_col, n_best))
+
+
+def decode_pieces(docs: DataFrame, model: bytes, pieces_col: str = "pieces", to: str = "decoded") -> DataFrame:
+    """Add the text that each row's pieces stand for; null pieces give null."""
+    shared = docs.sparkSession.sparkContext.broadcast((model, None))
+    return docs.mapInArrow(*_decoding(docs.schema, shared, pieces_col, to))
 
 
 def encoded_documents(
     docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", n_best: int = 3,
     scores: np.ndarray | None = None,
 ) -> DataFrame:
-    """Per document its pieces and segmentations, and whether the pieces decode to its text."""
-    encoded = encode_texts(docs.select(id_col, text_col), model, text_col, n_best, scores)
-    decoded = decode_pieces(encoded, model)
+    """Per document its pieces and segmentations, and whether the pieces decode to its text.
+
+    Pieces are decoded where they are made, a few texts at a time. Two steps of Spark would need a second
+    Python worker for each task, with whole batches of texts and pieces in it.
+    """
+    docs = docs.select(id_col, text_col)
+    shared = docs.sparkSession.sparkContext.broadcast((model, scores))
+    encode, schema = _encoding(docs.schema, shared, text_col, n_best)
+    decode, schema = _decoding(schema, shared, "pieces", "decoded", n_best)
+    decoded = docs.mapInArrow(lambda batches: decode(encode(batches)), schema)
     return decoded.select(
         id_col, F.size("pieces").cast("long").alias("n_pieces"), "pieces", "segmentations",
         F.expr(f"decoded <=> `{text_col}`").alias("round_trip"),

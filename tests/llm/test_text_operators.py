@@ -210,6 +210,15 @@ def test_best_segmentations_against_all(spark):
     assert len(rows) == len(ODD) and all(row.round_trip for row in rows)
 
 
+def test_texts_are_encoded_and_decoded_by_one_worker(spark):
+    model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    encoded = pieces.encoded_documents(docs, model)
+    assert encoded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    pieces_of = pieces.decode_pieces(pieces.encode_texts(docs, model), model)
+    assert [row.decoded for row in pieces_of.orderBy("doc_id").collect()] == ["a b", None]
+
+
 def test_counted_scores_agree_with_the_model_s_encoder(spark):
     import sentencepiece
 
